@@ -100,3 +100,65 @@ def late_filings(spark: SparkSession, data_dir: str, lag_days: int = 365) -> Dat
 def ledger_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "tif_ledger")
     return L.duplicate_groups(raw)
+
+
+# Boundaries
+
+from spendscope.plans import boundaries as B  # noqa: E402
+from spendscope.sources.tables import AREA_COLUMNS, BOUNDARY_COLUMNS  # noqa: E402
+
+
+def boundary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = read_table(spark, data_dir, "district_bounds", columns=BOUNDARY_COLUMNS)
+    retired = read_table(spark, data_dir, "district_bounds_retired", columns=BOUNDARY_COLUMNS)
+    return B.boundary_union(current, retired)
+
+
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.district_catalog(boundary_rows(spark, data_dir), rollup(spark, data_dir))
+
+
+def boundary_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boundary_rows(spark, data_dir)
+
+
+def boundary_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.boundary_dedup(boundary_rows(spark, data_dir)).select(
+        "district_id", "objectid", "source_rank", "name", "n_candidates")
+
+
+def district_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.name_pairs(boundary_rows(spark, data_dir))
+
+
+def district_geometry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.geometry_parse(boundary_rows(spark, data_dir))
+
+
+def area_geometry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.area_geometry(read_table(spark, data_dir, "area_bounds", columns=AREA_COLUMNS))
+
+
+def district_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog as a table, log how many boundaries did not parse, and return it."""
+    written = write_and_reload(catalog(spark, data_dir), new_output_dir(spark, "district_catalog"))
+    invalid = B.invalid_geometry_count(written)
+    spark.sparkContext.setJobDescription(f"district_catalog: {invalid} invalid geometries")
+    import logging
+    logging.getLogger("spendscope").info("district catalog: %d invalid geometries", invalid)
+    return written
+
+
+def district_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.district_centroids(catalog(spark, data_dir))
+
+
+def catalog_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.coverage_audit(parsed_ledger(spark, data_dir), boundary_rows(spark, data_dir))
+
+
+def boundary_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one GeoJSON feature per line and return the features read back."""
+    path = new_output_dir(spark, "district_features")
+    B.geojson_features(catalog(spark, data_dir)).select("feature").write.mode("errorifexists").text(path)
+    return B.read_features(spark, path)

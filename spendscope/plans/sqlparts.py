@@ -57,3 +57,65 @@ rollup AS (
 rollup_ratio AS (
   SELECT *, CAST(cumulative_expenditure AS DOUBLE) / nullif(CAST(cumulative_increment AS DOUBLE), 0) AS ratio
   FROM rollup)"""
+
+_NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
+
+
+def wkt_json(expr: str) -> str:
+    body = (f"regexp_replace(translate(regexp_replace(regexp_replace({expr}, '(?i)^\\s*(MULTI)?POLYGON\\s*', ''), "
+            f"'({_NUM})\\s+({_NUM})', '[\\1,\\2]', 'g'), '()', '[]'), '\\s+', '', 'g')")
+    return (f"(CASE WHEN regexp_matches({expr}, '(?i)^\\s*MULTIPOLYGON\\s*\\(') THEN {body} "
+            f"WHEN regexp_matches({expr}, '(?i)^\\s*POLYGON\\s*\\(') THEN '[' || {body} || ']' END)")
+
+
+def wkt_geometry(expr: str) -> str:
+    j = wkt_json(expr)
+    return f"(CASE WHEN regexp_matches({j}, '^[\\[\\]0-9eE.,+-]+$') THEN TRY_CAST({j} AS DOUBLE[][][][]) END)"
+
+
+def geometry_ok(g: str) -> str:
+    ring = ("len(r) > 0 AND r[1] = r[-1] AND coalesce(list_bool_and(list_transform(r, lambda v: "
+            "v IS NOT NULL AND len(v) = 2 AND v[1] IS NOT NULL AND v[2] IS NOT NULL)), false)")
+    part = f"len(p) > 0 AND coalesce(list_bool_and(list_transform(p, lambda r: {ring})), false)"
+    return (f"coalesce({g} IS NOT NULL AND len({g}) > 0 AND "
+            f"coalesce(list_bool_and(list_transform({g}, lambda p: {part})), false), false)")
+
+
+def _ring_sum(term: str) -> str:
+    return f"coalesce(list_sum(list_transform(range(1, len(r)), lambda i: {term})), 0.0)"
+
+
+def centroid_xy(g: str) -> tuple[str, str]:
+    ox, oy = f"{g}[1][1][1][1]", f"{g}[1][1][1][2]"
+    x1, y1 = f"(r[i][1] - {ox})", f"(r[i][2] - {oy})"
+    x2, y2 = f"(r[i + 1][1] - {ox})", f"(r[i + 1][2] - {oy})"
+    c = f"({x1} * {y2} - {x2} * {y1})"
+    a = _ring_sum(c)
+    sign = f"(CASE WHEN j = 1 THEN sign({a}) ELSE -sign({a}) END)"
+
+    def total(term):
+        return (f"coalesce(list_sum(flatten(list_transform({g}, lambda p: "
+                f"list_transform(p, lambda r, j: {sign} * {term})))), 0.0)")
+
+    ta = total(a)
+    tx = total(_ring_sum(f"({x1} + {x2}) * {c}"))
+    ty = total(_ring_sum(f"({y1} + {y2}) * {c}"))
+    cx = f"(CASE WHEN {ta} <> 0 THEN {tx} / (3 * {ta}) + {ox} END)"
+    cy = f"(CASE WHEN {ta} <> 0 THEN {ty} / (3 * {ta}) + {oy} END)"
+    return cx, cy
+
+
+def contains(g: str, px: str, py: str) -> str:
+    x1, y1, x2, y2 = "r[i][1]", "r[i][2]", "r[i + 1][1]", "r[i + 1][2]"
+    d = f"(({x2} - {x1}) * ({py} - {y1}) - ({px} - {x1}) * ({y2} - {y1}))"
+    cross = f"((({y1} > {py}) <> ({y2} > {py})) AND (({d} > 0) = ({y2} > {y1})))"
+    on = (f"({d} = 0 AND {px} BETWEEN least({x1}, {x2}) AND greatest({x1}, {x2}) "
+          f"AND {py} BETWEEN least({y1}, {y2}) AND greatest({y1}, {y2}))")
+    odd = f"(len(list_filter(range(1, len(r)), lambda i: {cross})) % 2 = 1)"
+    on_ring = f"coalesce(list_bool_or(list_transform(range(1, len(r)), lambda i: {on})), false)"
+    on_any = (f"coalesce(list_bool_or(flatten(list_transform({g}, lambda p: "
+              f"list_transform(p, lambda r: {on_ring})))), false)")
+    inside = (f"coalesce(list_bool_or(list_transform({g}, lambda p: "
+              f"list_bool_or(list_transform(p, lambda r, j: j = 1 AND {odd})) AND "
+              f"NOT coalesce(list_bool_or(list_transform(p, lambda r, j: j > 1 AND {odd})), false))), false)")
+    return f"(NOT {on_any} AND {inside})"
