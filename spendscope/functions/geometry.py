@@ -152,3 +152,29 @@ def contains_point(geom, point) -> Column:
 def geometry_to_geojson(geom) -> Column:
     """A GeoJSON ``MultiPolygon`` geometry object as a struct (to be written with ``to_json``)."""
     return F.struct(F.lit("MultiPolygon").alias("type"), _col(geom).alias("coordinates"))
+
+
+def evaluate_once(df, **columns):
+    """Add ``columns`` to ``df``, each computed exactly once per row.
+
+    The optimizer folds a projected struct into every field access and every
+    repeated reference to an expensive expression, so a parsed geometry read as
+    ``g.geometry`` and ``g.is_valid``, or a centroid read as ``c.x`` and ``c.y``
+    inside polygon tests, would be recomputed many times per row. Emitting the
+    values from a one-element ``inline`` produces them in a generator node that
+    later projections read as plain columns.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
+def with_parsed_geometry(df, wkt_col: str, geometry: str = "geometry", valid: str = "is_valid"):
+    """Add the parsed geometry and its validity flag for the WKT in ``wkt_col``."""
+    parsed = evaluate_once(df, _pg=parse_wkt(F.col(wkt_col)))
+    return (parsed.withColumn(geometry, F.col("_pg")["geometry"])
+            .withColumn(valid, F.col("_pg")["is_valid"]).drop("_pg"))
+
+
+def with_centroid(df, geometry: str = "geometry", out: str = "centroid"):
+    """Add the centroid of ``geometry``, evaluated once per row."""
+    return evaluate_once(df, **{out: centroid(F.col(geometry))})

@@ -162,3 +162,138 @@ def boundary_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "district_features")
     B.geojson_features(catalog(spark, data_dir)).select("feature").write.mode("errorifexists").text(path)
     return B.read_features(spark, path)
+
+
+# Areas and income
+
+from spendscope.plans import areas as A  # noqa: E402
+
+
+def raw_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "area_bounds", columns=AREA_COLUMNS)
+
+
+def raw_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "income_brackets")
+
+
+def area_income_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.area_income(raw_areas(spark, data_dir), raw_brackets(spark, data_dir))
+
+
+def bracket_count_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.bracket_counts(raw_brackets(spark, data_dir))
+
+
+def bracket_household_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.household_totals(A.bracket_counts(raw_brackets(spark, data_dir)))
+
+
+def bracket_mean_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.mean_income(A.bracket_counts(raw_brackets(spark, data_dir)))
+
+
+def latest_bracket_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.latest_brackets(raw_brackets(spark, data_dir))
+
+
+def area_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    return area_income_rows(spark, data_dir).select(
+        "area_id", "area_name", "geometry", "is_valid", "income", "households")
+
+
+def area_income_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.area_income_join(raw_areas(spark, data_dir), raw_brackets(spark, data_dir))
+
+
+def area_name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.name_keys(raw_areas(spark, data_dir), raw_brackets(spark, data_dir))
+
+
+def income_edge_cut(spark: SparkSession, data_dir: str,
+                    edges=(0.0, 40000.0, 60000.0, 80000.0, 1e9)) -> DataFrame:
+    return A.income_edge_cut(area_income_rows(spark, data_dir), edges)
+
+
+def income_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.income_minmax(area_income_rows(spark, data_dir))
+
+
+def area_income_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.income_ranges(area_income_rows(spark, data_dir))
+
+
+# Matching and analyses
+
+from spendscope.plans import analyses as N  # noqa: E402
+from spendscope.plans import matching as M  # noqa: E402
+from spendscope.session import materialize  # noqa: E402
+
+
+def matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched table with quintiles, computed once and persisted for the analyses."""
+    pairs = M.matched_districts(catalog(spark, data_dir), area_income_rows(spark, data_dir))
+    return M.with_quintiles(materialize(pairs, "matched_districts"))
+
+
+def centroid_area_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.centroid_area_join(catalog(spark, data_dir), area_income_rows(spark, data_dir))
+
+
+def district_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the matched table (failing if quintile edges repeat) and return it."""
+    table = matched(spark, data_dir).select(*M.DISTRICT_INCOME_COLUMNS)
+    return write_and_reload(table, new_output_dir(spark, "district_income"))
+
+
+def income_quantiles(spark: SparkSession, data_dir: str, probs=N.QUINTILE_PROBS) -> DataFrame:
+    return N.income_quantiles(matched(spark, data_dir), probs)
+
+
+def income_quintile_bins(spark: SparkSession, data_dir: str, quantiles: int = 5) -> DataFrame:
+    return N.income_bins(matched(spark, data_dir), quantiles)
+
+
+def income_tail_districts(spark: SparkSession, data_dir: str, prob: float = 2 / 3,
+                          side: str = "upper") -> DataFrame:
+    return N.income_tail(matched(spark, data_dir), prob, side)
+
+
+def analysis_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.analysis_extent(matched(spark, data_dir))
+
+
+def quintile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.quintile_describe(matched(spark, data_dir))
+
+
+def spending_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.spending_by_quintile(matched(spark, data_dir), area_income_rows(spark, data_dir))
+
+
+def spending_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.spending_outliers(matched(spark, data_dir))
+
+
+def ratio_by_quintile(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataFrame:
+    return N.ratio_by_quintile(matched(spark, data_dir), limit)
+
+
+def median_spending_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.median_spending_gap(matched(spark, data_dir))
+
+
+def spending_vs_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.spending_vs_income(matched(spark, data_dir))
+
+
+def ratio_vs_income(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataFrame:
+    return N.ratio_vs_income(matched(spark, data_dir), limit).drop("t")
+
+
+def ratio_fit_significance(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataFrame:
+    return N.ratio_vs_income(matched(spark, data_dir), limit).select("n", "t", "p", "verdict")
+
+
+def fitted_line(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+    return N.spending_line(matched(spark, data_dir), points)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.geometry import (bounding_box, centroid, geometry_to_geojson,
-                                           parse_wkt, vertex_count)
+from spendscope.functions.geometry import (bounding_box, geometry_to_geojson, vertex_count,
+                                           with_centroid, with_parsed_geometry)
 from spendscope.functions.text import normalize_id
 from spendscope.operators.dedup import dedup_keep_first, union_sources
 from spendscope.plans import sqlparts as q
@@ -41,11 +41,10 @@ def name_pairs(union: DataFrame) -> DataFrame:
 
 def geometry_parse(union: DataFrame) -> DataFrame:
     """Every boundary row's WKT parsed, with its source file and vertex count."""
-    parsed = union.select("objectid", "source_rank", parse_wkt("the_geom").alias("g"))
+    parsed = with_parsed_geometry(union.select("objectid", "source_rank", "the_geom"), "the_geom")
     source = F.when(F.col("source_rank") == 1, "current").otherwise("retired")
-    return parsed.select("objectid", source.alias("source"),
-                         F.col("g.geometry").alias("geometry"), F.col("g.is_valid").alias("is_valid"),
-                         F.when(F.col("g.is_valid"), vertex_count("g.geometry")).alias("n_vertices"))
+    return parsed.select("objectid", source.alias("source"), "geometry", "is_valid",
+                         F.when(F.col("is_valid"), vertex_count("geometry")).alias("n_vertices"))
 
 
 def district_catalog(union: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -54,10 +53,8 @@ def district_catalog(union: DataFrame, rollup: DataFrame) -> DataFrame:
     Districts with no ledger rows keep null totals; ledger-only districts are absent.
     """
     kept = boundary_dedup(union)
-    parsed = kept.select("district_id", F.col("name").alias("district_name"),
-                         parse_wkt("the_geom").alias("g"))
-    shapes = parsed.select("district_id", "district_name", F.col("g.geometry").alias("geometry"),
-                           F.col("g.is_valid").alias("is_valid"))
+    named = kept.select("district_id", F.col("name").alias("district_name"), "the_geom")
+    shapes = with_parsed_geometry(named, "the_geom").drop("the_geom")
     totals = rollup.select("district_id", "cumulative_expenditure", "cumulative_increment", "ratio")
     return shapes.join(totals, "district_id", "left")
 
@@ -69,8 +66,8 @@ def invalid_geometry_count(catalog: DataFrame) -> int:
 
 def district_centroids(catalog: DataFrame) -> DataFrame:
     """Area-weighted centroid of every valid catalogued boundary (null for zero area)."""
-    return (catalog.where(F.col("is_valid"))
-            .select("district_id", centroid("geometry").alias("centroid")))
+    valid = catalog.where(F.col("is_valid")).select("district_id", "geometry")
+    return with_centroid(valid).select("district_id", "centroid")
 
 
 def coverage_audit(ledger: DataFrame, union: DataFrame) -> DataFrame:
@@ -113,9 +110,8 @@ def read_features(spark, path: str) -> DataFrame:
 
 def area_geometry(areas: DataFrame) -> DataFrame:
     """Area boundaries parsed, with their bounding boxes (null when invalid)."""
-    parsed = areas.select("area_id", parse_wkt("the_geom").alias("g"))
-    return parsed.select("area_id", F.col("g.geometry").alias("geometry"), F.col("g.is_valid").alias("is_valid"),
-                         *bounding_box("g.geometry"))
+    parsed = with_parsed_geometry(areas.select("area_id", "the_geom"), "the_geom")
+    return parsed.select("area_id", "geometry", "is_valid", *bounding_box("geometry"))
 
 
 # Reference statements over the raw tables, used by the tests.

@@ -119,3 +119,49 @@ def contains(g: str, px: str, py: str) -> str:
               f"list_bool_or(list_transform(p, lambda r, j: j = 1 AND {odd})) AND "
               f"NOT coalesce(list_bool_or(list_transform(p, lambda r, j: j > 1 AND {odd})), false))), false)")
     return f"(NOT {on_any} AND {inside})"
+
+
+def quantiles(name: str, source: str, value: str, probs, by: tuple = ()) -> str:
+    """CTEs ``<name>(by..., i, value)``: exact quantiles by integer rank arithmetic.
+
+    ``probs`` are (numerator, denominator) pairs; position ``p(n-1)`` is split into
+    its integral part and remainder exactly, then interpolated linearly.
+    """
+    gb = ", ".join(by)
+    part = f"PARTITION BY {gb}" if by else ""
+    sel_by = "".join(f"{b}, " for b in by)
+    on_by = "".join(f" AND r.{b} = p.{b}" for b in by)
+    targets = ", ".join(f"({i}, {n}, {d})" for i, (n, d) in enumerate(probs))
+    return f"""{name}_ranked AS (
+  SELECT {sel_by}CAST({value} AS DOUBLE) AS v,
+         row_number() OVER ({part} ORDER BY CAST({value} AS DOUBLE)) - 1 AS k,
+         count(*) OVER ({part}) AS n
+  FROM {source} WHERE {value} IS NOT NULL),
+{name}_pos AS (
+  SELECT DISTINCT {sel_by}t.i, (t.num * (r.n - 1)) // t.den AS lo, (t.num * (r.n - 1)) % t.den AS rem, t.den
+  FROM {name}_ranked r, (VALUES {targets}) t(i, num, den)),
+{name} AS (
+  SELECT {''.join(f'p.{b}, ' for b in by)}p.i,
+         CASE WHEN p.rem = 0 THEN max(CASE WHEN r.k = p.lo THEN r.v END)
+              ELSE max(CASE WHEN r.k = p.lo THEN r.v END)
+                   + (max(CASE WHEN r.k = p.lo + 1 THEN r.v END) - max(CASE WHEN r.k = p.lo THEN r.v END))
+                     * p.rem / p.den END AS value
+  FROM {name}_pos p JOIN {name}_ranked r ON r.k IN (p.lo, p.lo + 1){on_by}
+  GROUP BY {''.join(f'p.{b}, ' for b in by)}p.i, p.rem, p.den, p.lo)"""
+
+
+QUINTILES = [(0, 1), (1, 5), (2, 5), (3, 5), (4, 5), (1, 1)]
+TERCILES = [(0, 1), (1, 3), (2, 3), (1, 1)]
+
+
+def edges_array(name: str, by: tuple = ()) -> str:
+    """CTE ``<name>_edges(by..., e)`` with the quantiles of ``name`` as an ordered list."""
+    gb = "".join(f"{b}, " for b in by)
+    group = f"GROUP BY {', '.join(by)}" if by else ""
+    return f"{name}_edges AS (SELECT {gb}list(value ORDER BY i) AS e FROM {name} {group})"
+
+
+def cut(value: str, edges: str) -> str:
+    """Right-closed bin of ``value`` in list ``edges``; lowest edge in bin 1; outside null."""
+    return (f"(CASE WHEN {value} >= {edges}[1] AND {value} <= {edges}[-1] THEN "
+            f"CAST(greatest(1, len(list_filter({edges}, lambda x: x < {value}))) AS INTEGER) END)")
