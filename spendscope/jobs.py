@@ -8,11 +8,21 @@ DataFrame. Jobs that publish tables write them under the session's shared folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spendscope.plans import analyses as N
+from spendscope.plans import areas as A
+from spendscope.plans import boundaries as B
+from spendscope.plans import layers as Y
 from spendscope.plans import ledger as L
-from spendscope.session import new_output_dir, write_and_reload
-from spendscope.sources.tables import LEDGER_COLUMNS, read_table
+from spendscope.plans import matching as M
+from spendscope.plans import trend as T
+from spendscope.session import materialize, new_output_dir, write_and_reload
+from spendscope.sources.tables import AREA_COLUMNS, BOUNDARY_COLUMNS, LEDGER_COLUMNS, read_table
+
+log = logging.getLogger("spendscope")
 
 
 # Inputs
@@ -104,9 +114,6 @@ def ledger_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Boundaries
 
-from spendscope.plans import boundaries as B  # noqa: E402
-from spendscope.sources.tables import AREA_COLUMNS, BOUNDARY_COLUMNS  # noqa: E402
-
 
 def boundary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     current = read_table(spark, data_dir, "district_bounds", columns=BOUNDARY_COLUMNS)
@@ -144,11 +151,17 @@ def district_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_and_reload(catalog(spark, data_dir), new_output_dir(spark, "district_catalog"))
     invalid = B.invalid_geometry_count(written)
     spark.sparkContext.setJobDescription(f"district_catalog: {invalid} invalid geometries")
-    import logging
-    logging.getLogger("spendscope").info("district catalog: %d invalid geometries", invalid)
+    log.info("district catalog: %d invalid geometries", invalid)
     return written
 
 
+def district_id_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger_ids = read_table(spark, data_dir, "tif_ledger", columns=["tif_number"])
+    current = read_table(spark, data_dir, "district_bounds", columns=["ref"])
+    retired = read_table(spark, data_dir, "district_bounds_retired", columns=["ref"])
+    return B.id_spellings(ledger_ids, current, retired)
+
+
 def district_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.district_centroids(catalog(spark, data_dir))
 
@@ -166,8 +179,6 @@ def boundary_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Areas and income
 
-from spendscope.plans import areas as A  # noqa: E402
-
 
 def raw_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "area_bounds", columns=AREA_COLUMNS)
@@ -225,10 +236,6 @@ def area_income_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Matching and analyses
 
-from spendscope.plans import analyses as N  # noqa: E402
-from spendscope.plans import matching as M  # noqa: E402
-from spendscope.session import materialize  # noqa: E402
-
 
 def matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched table with quintiles, computed once and persisted for the analyses."""
@@ -297,3 +304,83 @@ def ratio_fit_significance(spark: SparkSession, data_dir: str, limit: float = 10
 
 def fitted_line(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     return N.spending_line(matched(spark, data_dir), points)
+
+
+# Trend
+
+
+def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.income_lookup(matched(spark, data_dir))
+
+
+def trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.tier_trend(parsed_ledger(spark, data_dir), lookup(spark, data_dir))
+
+
+def ledger_income_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.ledger_with_income(parsed_ledger(spark, data_dir), lookup(spark, data_dir))
+
+
+def tier_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trend(spark, data_dir)
+
+
+def year_tier_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.year_tier_pivot(trend(spark, data_dir))
+
+
+def tier_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.tier_trend_table(trend(spark, data_dir))
+
+
+def gap_growth(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    return T.gap_growth(trend(spark, data_dir), start, end)
+
+
+def spending_income_fit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.fit_by_year(parsed_ledger(spark, data_dir), lookup(spark, data_dir))
+
+
+# Layers and rankings
+
+
+def annual_spending_layer(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    return Y.annual_spending_layer(catalog(spark, data_dir), parsed_ledger(spark, data_dir), year)
+
+
+def spending_winsorize(spark: SparkSession, data_dir: str, year: int | None = None,
+                       prob: float = 0.99) -> DataFrame:
+    return Y.winsorize_year(parsed_ledger(spark, data_dir), year, prob)
+
+
+def ratio_robust_clip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Y.ratio_robust_clip(rollup(spark, data_dir))
+
+
+def equal_width_ranges(spark: SparkSession, data_dir: str, year: int | None = None, n: int = 5) -> DataFrame:
+    return Y.spending_ranges(spark, parsed_ledger(spark, data_dir), year, n)
+
+
+def metric_layer_rows(spark: SparkSession, data_dir: str, year: int | None = None,
+                      metric: str = "spending") -> DataFrame:
+    return Y.metric_layer(catalog(spark, data_dir), parsed_ledger(spark, data_dir), matched(spark, data_dir),
+                          area_income_rows(spark, data_dir), year, metric)
+
+
+def district_metric_layer(spark: SparkSession, data_dir: str, year: int | None = None,
+                          metric: str = "spending") -> DataFrame:
+    return metric_layer_rows(spark, data_dir, year, metric)
+
+
+def metric_classes(spark: SparkSession, data_dir: str, year: int | None = None,
+                   metric: str = "spending") -> DataFrame:
+    layer = metric_layer_rows(spark, data_dir, year, metric)
+    return Y.metric_classes(spark, layer, area_income_rows(spark, data_dir), metric)
+
+
+def top_districts(spark: SparkSession, data_dir: str, year: int | None = None, k: int = 10) -> DataFrame:
+    return Y.top_districts(parsed_ledger(spark, data_dir), boundary_rows(spark, data_dir), year, k)
+
+
+def approx_spending_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Y.approx_spending_quantiles(parsed_ledger(spark, data_dir))

@@ -43,20 +43,21 @@ def spatial_join_within(points: DataFrame, polygons: DataFrame, point_col: str =
     dropped. Polygon columns other than the geometry are carried to the result.
     """
     boxes = polygons.select(polygon_id, "x_min", "y_min", "x_max", "y_max")
-    c = cell if cell is not None else grid_cell_size(boxes, max_cells_per_side)
-    c = c if not isinstance(c, (int, float)) else F.lit(float(c))
+    size = cell if cell is not None else grid_cell_size(boxes, max_cells_per_side)
+    size = size if not isinstance(size, (int, float)) else F.lit(float(size))
+    c = F.col("_cell")
 
-    poly_cells = (boxes
+    poly_cells = (boxes.withColumn("_cell", size)
                   .withColumn("_gx", F.explode(F.sequence(F.floor(F.col("x_min") / c), F.floor(F.col("x_max") / c))))
                   .withColumn("_gy", F.explode(F.sequence(F.floor(F.col("y_min") / c), F.floor(F.col("y_max") / c)))))
     px = F.col(point_col)["x"]
     py = F.col(point_col)["y"]
-    point_cells = (points.where(F.col(point_col).isNotNull())
+    point_cells = (points.where(F.col(point_col).isNotNull()).withColumn("_cell", size)
                    .withColumn("_gx", F.floor(px / c)).withColumn("_gy", F.floor(py / c)))
     candidates = (point_cells.join(poly_cells, ["_gx", "_gy"])
                   .where((px >= F.col("x_min")) & (px <= F.col("x_max"))
                          & (py >= F.col("y_min")) & (py <= F.col("y_max")))
-                  .drop("_gx", "_gy", "x_min", "y_min", "x_max", "y_max"))
+                  .drop("_gx", "_gy", "_cell", "x_min", "y_min", "x_max", "y_max"))
     extra = [col for col in polygons.columns
              if col not in (polygon_id, geometry_col, "x_min", "y_min", "x_max", "y_max")]
     shapes = polygons.select(polygon_id, geometry_col, *extra)

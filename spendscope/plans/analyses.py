@@ -40,9 +40,10 @@ def income_bins(di: DataFrame, quantiles: int = 5) -> DataFrame:
 
 def income_tail(di: DataFrame, prob: float = 2 / 3, side: str = "upper") -> DataFrame:
     """Matched rows at or above (upper) or at or below (lower) an income quantile."""
-    t = quantile_value(di, "income", prob)
+    bound = di.withColumn("threshold", quantile_value(di, "income", prob))
+    t = F.col("threshold")
     keep = F.col("income") >= t if side == "upper" else F.col("income") <= t
-    return di.where(keep).select("district_id", "area_id", "income", t.alias("threshold"))
+    return bound.where(keep).select("district_id", "area_id", "income", "threshold")
 
 
 def analysis_extent(di: DataFrame) -> DataFrame:
@@ -96,8 +97,9 @@ def median_spending_gap(di: DataFrame) -> DataFrame:
     """Median spending (millions) of the top income third over that of the bottom third."""
     edges = exact_quantiles(di, "income", [1 / 3, 2 / 3]).select("q").scalar()
     v = scale_units("cumulative_expenditure", 1e6)
-    tails = di.select(v.alias("v"), (F.col("income") >= edges[1]).alias("hi"),
-                      (F.col("income") <= edges[0]).alias("lo"))
+    bound = di.withColumn("_e", edges)
+    tails = bound.select(v.alias("v"), (F.col("income") >= F.col("_e")[1]).alias("hi"),
+                         (F.col("income") <= F.col("_e")[0]).alias("lo"))
     both = tails.select(F.when(F.col("hi"), F.col("v")).alias("h"), F.when(F.col("lo"), F.col("v")).alias("l"))
     med = both.agg(F.median("h").alias("high_median_m"), F.median("l").alias("low_median_m"))
     gap = F.when(F.col("low_median_m") > 0, F.col("high_median_m") / F.col("low_median_m"))

@@ -96,9 +96,9 @@ def income_edge_cut(area_inc: DataFrame, edges=(0.0, 40000.0, 60000.0, 80000.0,
 def income_minmax(area_inc: DataFrame) -> DataFrame:
     """Each area's income on 0-1 between the lowest and highest area income."""
     bounds = area_inc.agg(F.min("income").alias("lo"), F.max("income").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    scaled, no_data = minmax_scale(F.col("income"), lo, hi)
-    return area_inc.select("area_id", "income", scaled.alias("scaled"), no_data.alias("no_data"))
+    bound = area_inc.withColumn("_lo", bounds.select("lo").scalar()).withColumn("_hi", bounds.select("hi").scalar())
+    scaled, no_data = minmax_scale(F.col("income"), F.col("_lo"), F.col("_hi"))
+    return bound.select("area_id", "income", scaled.alias("scaled"), no_data.alias("no_data"))
 
 
 def income_ranges(area_inc: DataFrame, q: int = 5) -> DataFrame:

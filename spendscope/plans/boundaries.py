@@ -92,6 +92,19 @@ def coverage_audit(ledger: DataFrame, union: DataFrame) -> DataFrame:
                       shape.alias("shape_source"))
 
 
+def id_spellings(ledger_raw: DataFrame, current: DataFrame, retired: DataFrame) -> DataFrame:
+    """Every distinct raw district id text across the three sources with its canonical id.
+
+    Each source is first counted per raw text (partial aggregation), then the three
+    small count tables are stacked and summed.
+    """
+    parts = [src.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("raw_id")).agg(F.count("*").alias("n"))
+             for src, c in ((ledger_raw, "tif_number"), (current, "ref"), (retired, "ref"))]
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    counts = stacked.groupBy("raw_id").agg(F.sum("n").cast("bigint").alias("n_rows"))
+    return counts.select("raw_id", normalize_id("raw_id").alias("district_id"), "n_rows")
+
+
 def geojson_features(catalog: DataFrame) -> DataFrame:
     """One GeoJSON feature per valid catalogued district; nulls are written as JSON null."""
     props = F.struct("district_id", "district_name", "cumulative_expenditure", "ratio")
@@ -183,3 +196,9 @@ centroids AS (
 
 DISTRICT_CENTROIDS_SQL = f"""WITH {CENTROIDS_SQL}
 SELECT district_id, centroid FROM centroids"""
+
+DISTRICT_ID_NORMALIZE_SQL = f"""WITH raw AS (
+  SELECT tif_number AS raw_id FROM tif_ledger UNION ALL SELECT ref FROM district_bounds
+  UNION ALL SELECT ref FROM district_bounds_retired)
+SELECT raw_id, {q.norm_id('raw_id')} AS district_id, count(*) AS n_rows
+FROM raw WHERE raw_id IS NOT NULL GROUP BY raw_id"""

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from spendscope.functions.geometry import with_centroid
 from spendscope.operators.quantiles import quantile_bins
 from spendscope.operators.spatial import spatial_join_within
+from spendscope.plans import sqlparts as q
+from spendscope.plans.areas import AREA_INCOME_ROWS_SQL
+from spendscope.plans.boundaries import CENTROIDS_SQL
 
 MATCHED_COLUMNS = ["district_id", "district_name", "cumulative_expenditure", "ratio", "centroid",
                    "area_id", "area_name", "income"]
@@ -59,9 +62,6 @@ DISTRICT_INCOME_COLUMNS = ["district_id", "district_name", "cumulative_expenditu
 
 # Reference statements over the raw tables, used by the tests.
 
-from spendscope.plans import sqlparts as q  # noqa: E402
-from spendscope.plans.areas import AREA_INCOME_ROWS_SQL  # noqa: E402
-from spendscope.plans.boundaries import CENTROIDS_SQL  # noqa: E402
 
 _INSIDE = q.contains("a.geometry", "c.centroid.x", "c.centroid.y")
 
