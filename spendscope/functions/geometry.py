@@ -29,9 +29,8 @@ def _wkt_to_json(text: Column) -> Column:
     return F.regexp_replace(F.translate(pairs, "()", "[]"), r"\s+", "")
 
 
-def _ring_ok(ring: Column) -> Column:
-    closed = (F.size(ring) > 0) & (F.try_element_at(ring, F.lit(1)) == F.try_element_at(ring, F.lit(-1)))
-    return closed & F.forall(ring, lambda v: (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull())
+def _ring_closed(ring: Column) -> Column:
+    return (F.size(ring) > 0) & (F.try_element_at(ring, F.lit(1)) == F.try_element_at(ring, F.lit(-1)))
 
 
 def parse_wkt(c) -> Column:
@@ -39,18 +38,11 @@ def parse_wkt(c) -> Column:
 
     Null, ``EMPTY``, other geometry types, truncated or unbalanced text, and rings
     whose first vertex differs from their last give a null geometry and
-    ``is_valid = false``.
+    ``is_valid = false``. Use :func:`with_parsed_geometry` on DataFrames, which
+    evaluates each step once per row.
     """
-    text = _col(c)
-    multi = text.rlike(r"(?i)^\s*MULTIPOLYGON\s*\(")
-    single = text.rlike(r"(?i)^\s*POLYGON\s*\(")
-    body = _wkt_to_json(text)
-    json = F.when(multi, body).when(single, F.concat(F.lit("["), body, F.lit("]")))
-    clean = json.rlike(r"^[\[\]0-9eE.,+-]+$")
-    parsed = F.when(clean, F.from_json(json, GEOMETRY_TYPE))
-    ok = (parsed.isNotNull() & (F.size(parsed) > 0)
-          & F.forall(parsed, lambda part: (F.size(part) > 0) & F.forall(part, _ring_ok)))
-    ok = F.coalesce(ok, F.lit(False))
+    parsed = parse_json_geometry(wkt_json(c))
+    ok = geometry_ok(parsed)
     return F.struct(F.when(ok, parsed).alias("geometry"), ok.alias("is_valid"))
 
 
@@ -168,11 +160,41 @@ def evaluate_once(df, **columns):
     return df.select("*", F.inline(F.array(packed)))
 
 
+def wkt_json(c) -> Column:
+    """Polygon WKT rewritten as JSON nested arrays (null for other geometry types)."""
+    text = _col(c)
+    multi = text.rlike(r"(?i)^\s*MULTIPOLYGON\s*\(")
+    single = text.rlike(r"(?i)^\s*POLYGON\s*\(")
+    body = _wkt_to_json(text)
+    return F.when(multi, body).when(single, F.concat(F.lit("["), body, F.lit("]")))
+
+
+def parse_json_geometry(json) -> Column:
+    """Nested arrays from :func:`wkt_json` text; null unless every number sits in an ``[x,y]`` pair."""
+    j = _col(json)
+    clean = F.regexp_replace(j, rf"\[{_NUM},{_NUM}\]", "").rlike(r"^[\[\],]+$")
+    return F.when(clean, F.from_json(j, GEOMETRY_TYPE))
+
+
+def geometry_ok(parsed) -> Column:
+    """Non-empty parts and rings, every ring closed (first vertex equals last)."""
+    p = _col(parsed)
+    ok = (p.isNotNull() & (F.size(p) > 0)
+          & F.forall(p, lambda part: (F.size(part) > 0) & F.forall(part, _ring_closed)))
+    return F.coalesce(ok, F.lit(False))
+
+
 def with_parsed_geometry(df, wkt_col: str, geometry: str = "geometry", valid: str = "is_valid"):
-    """Add the parsed geometry and its validity flag for the WKT in ``wkt_col``."""
-    parsed = evaluate_once(df, _pg=parse_wkt(F.col(wkt_col)))
-    return (parsed.withColumn(geometry, F.col("_pg")["geometry"])
-            .withColumn(valid, F.col("_pg")["is_valid"]).drop("_pg"))
+    """Add the parsed geometry and its validity flag for the WKT in ``wkt_col``.
+
+    Rules as in :func:`parse_wkt`; the text rewrite and the JSON parse each run
+    once per row.
+    """
+    step = evaluate_once(df, _wj=wkt_json(F.col(wkt_col)))
+    step = evaluate_once(step, _pg=parse_json_geometry(F.col("_wj")))
+    step = evaluate_once(step, **{valid: geometry_ok(F.col("_pg"))})
+    step = step.withColumn(geometry, F.when(F.col(valid), F.col("_pg")))
+    return step.select(*df.columns, geometry, valid)
 
 
 def with_centroid(df, geometry: str = "geometry", out: str = "centroid"):

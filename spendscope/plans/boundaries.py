@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.geometry import (bounding_box, geometry_to_geojson, vertex_count,
-                                           with_centroid, with_parsed_geometry)
+                                           with_parsed_geometry)
 from spendscope.functions.text import normalize_id
 from spendscope.operators.dedup import dedup_keep_first, union_sources
+from spendscope.operators.spatial import polygon_centroids
 from spendscope.plans import sqlparts as q
 
 SOURCE_NAMES = {1: "current", 2: "retired"}
@@ -67,7 +68,7 @@ def invalid_geometry_count(catalog: DataFrame) -> int:
 def district_centroids(catalog: DataFrame) -> DataFrame:
     """Area-weighted centroid of every valid catalogued boundary (null for zero area)."""
     valid = catalog.where(F.col("is_valid")).select("district_id", "geometry")
-    return with_centroid(valid).select("district_id", "centroid")
+    return polygon_centroids(valid, ["district_id"]).select("district_id", "centroid")
 
 
 def coverage_audit(ledger: DataFrame, union: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.geometry import with_centroid
 from spendscope.operators.quantiles import quantile_bins
-from spendscope.operators.spatial import spatial_join_within
+from spendscope.operators.spatial import polygon_centroids, spatial_join_within
 from spendscope.plans import sqlparts as q
 from spendscope.plans.areas import AREA_INCOME_ROWS_SQL
 from spendscope.plans.boundaries import CENTROIDS_SQL
@@ -31,9 +30,10 @@ def area_polygons(area_inc: DataFrame) -> DataFrame:
 
 def centroid_area_join(catalog: DataFrame, area_inc: DataFrame) -> DataFrame:
     """Each district centroid with every area strictly containing it, or one row with no area."""
-    points = with_centroid(catalog.where(F.col("is_valid")).select("district_id", "geometry")).drop("geometry")
+    valid = catalog.where(F.col("is_valid")).select("district_id", "geometry")
+    points = polygon_centroids(valid, ["district_id"]).drop("geometry")
     polys = area_polygons(area_inc).select("area_id", "geometry", "x_min", "y_min", "x_max", "y_max")
-    return spatial_join_within(points, polys, "centroid", "area_id", how="left").select(
+    return spatial_join_within(points, polys, "centroid", "area_id", how="left", key=["district_id"]).select(
         "district_id", "centroid", "area_id")
 
 
@@ -42,8 +42,9 @@ def matched_districts(catalog: DataFrame, area_inc: DataFrame) -> DataFrame:
     keeping pairs with both income and spending."""
     valid = catalog.where(F.col("is_valid")).select("district_id", "district_name", "cumulative_expenditure",
                                                     "ratio", "geometry")
-    points = with_centroid(valid).drop("geometry").where(F.col("centroid").isNotNull())
-    pairs = spatial_join_within(points, area_polygons(area_inc), "centroid", "area_id", how="inner")
+    points = polygon_centroids(valid, ["district_id"]).drop("geometry").where(F.col("centroid").isNotNull())
+    pairs = spatial_join_within(points, area_polygons(area_inc), "centroid", "area_id", how="inner",
+                                key=["district_id"])
     return (pairs.where(F.col("income").isNotNull() & F.col("cumulative_expenditure").isNotNull())
             .select(*MATCHED_COLUMNS))
 
