@@ -384,3 +384,13 @@ def top_districts(spark: SparkSession, data_dir: str, year: int | None = None, k
 
 def approx_spending_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Y.approx_spending_quantiles(parsed_ledger(spark, data_dir))
+
+
+# Streaming
+
+def ledger_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger table's files into a fresh rollup table and return the final rollup."""
+    from spendscope.streaming.ledger_stream import stream_rollup_once
+    schema = read_table(spark, data_dir, "tif_ledger").schema
+    root = new_output_dir(spark, "ledger_stream_rollup")
+    return stream_rollup_once(spark, data_dir, root, schema, path_glob="tif_ledger.parquet")
