@@ -394,3 +394,22 @@ def ledger_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_table(spark, data_dir, "tif_ledger").schema
     root = new_output_dir(spark, "ledger_stream_rollup")
     return stream_rollup_once(spark, data_dir, root, schema, path_glob="tif_ledger.parquet")
+
+
+# Reports
+
+def equity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the written report into a fresh folder; returns the section manifest."""
+    from spendscope.plans import reports
+    return reports.equity_report(spark, new_output_dir(spark, "equity_report"), parsed_ledger(spark, data_dir),
+                                 boundary_rows(spark, data_dir), raw_areas(spark, data_dir),
+                                 raw_brackets(spark, data_dir))
+
+
+def dashboard_year_refresh(spark: SparkSession, data_dir: str, year: int | None = None,
+                           metric: str = "spending") -> DataFrame:
+    """Rebuild the dashboard tables for a year and metric; returns the section manifest."""
+    from spendscope.plans import reports
+    return reports.dashboard_year_refresh(spark, new_output_dir(spark, "dashboard"), parsed_ledger(spark, data_dir),
+                                          boundary_rows(spark, data_dir), raw_areas(spark, data_dir),
+                                          raw_brackets(spark, data_dir), year, metric)
