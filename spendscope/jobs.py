@@ -239,8 +239,9 @@ def area_income_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched table with quintiles, computed once and persisted for the analyses."""
-    pairs = M.matched_districts(catalog(spark, data_dir), area_income_rows(spark, data_dir))
-    return M.with_quintiles(materialize(pairs, "matched_districts"))
+    pairs = materialize(M.matched_districts(catalog(spark, data_dir), area_income_rows(spark, data_dir)),
+                        "matched_pairs")
+    return materialize(M.with_quintiles(pairs), "matched_districts")
 
 
 def centroid_area_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,25 +31,31 @@ def exact_quantiles(df: DataFrame, col: str, probs, by=(), out: str = "q",
 
     Returns the ``by`` columns, ``out`` (an array aligned with ``probs``) and ``n``
     (the number of non-null values). With ``weight``, each row counts that many times.
-    Without ``by`` the result is a single row (absent when there are no values).
+    Without ``by`` the result is a single row (absent when there are no values);
+    the group statistics are then attached to the frequency table as a scalar
+    rather than by a join.
     """
     by = list(by)
-    keys = by or ["_all"]
     v = F.col(col).cast("double")
     w = F.col(weight) if weight else F.lit(1)
-    rows = df if by else df.withColumn("_all", F.lit(0))
-    freq = (rows.where(F.col(col).isNotNull()).groupBy(*keys, v.alias("_v"))
+    freq = (df.where(F.col(col).isNotNull()).groupBy(*by, v.alias("_v"))
             .agg(F.sum(w).cast("bigint").alias("_w")))
     plits = F.array(*[F.lit(float(p)) for p in probs])
-    raw = freq.groupBy(*keys).agg(F.percentile(F.col("_v"), plits, F.col("_w")).alias("_q"),
-                                  F.sum("_w").alias("n"))
-    snaps = (freq.join(raw.select(*keys, "_q"), keys).groupBy(*keys)
-             .agg(*[F.min_by("_v", F.abs(F.col("_v") - F.col("_q")[i])).alias(f"_s{i}")
-                    for i in range(len(probs))]))
+    stats = [F.percentile(F.col("_v"), plits, F.col("_w")).alias("_q"), F.sum("_w").alias("n")]
+    nearest = [F.min_by("_v", F.abs(F.col("_v") - F.col("_q")[i])).alias(f"_s{i}") for i in range(len(probs))]
+    if by:
+        raw = freq.groupBy(*by).agg(*stats)
+        snaps = freq.join(raw.select(*by, "_q"), by).groupBy(*by).agg(*nearest)
+        both = raw.join(snaps, by)
+    else:
+        scalar = freq.agg(F.struct(*stats).alias("_st")).scalar()
+        bound = freq.withColumn("_st", scalar).select("_v", F.col("_st._q").alias("_q"), F.col("_st.n").alias("n"))
+        both = bound.agg(F.first("_q").alias("_q"), F.first("n").alias("n"), *nearest)
+        both = both.where(F.col("n").isNotNull())
     n1 = F.col("n") - 1
     edges = [F.when((n1 * F.lit(f.numerator)) % F.lit(f.denominator) == 0, F.col(f"_s{i}"))
              .otherwise(F.col("_q")[i]) for i, f in enumerate(_fractions(probs))]
-    return raw.join(snaps, keys).select(*by, F.array(*edges).alias(out), F.col("n").cast("bigint").alias("n"))
+    return both.select(*by, F.array(*edges).alias(out), F.col("n").cast("bigint").alias("n"))
 
 
 def quantile_value(df: DataFrame, col: str, p: float):
