@@ -238,9 +238,21 @@ def area_income_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matched table with quintiles, computed once and persisted for the analyses."""
-    pairs = materialize(M.matched_districts(catalog(spark, data_dir), area_income_rows(spark, data_dir)),
-                        "matched_pairs")
+    """The matched table with quintiles, computed once and persisted for the analyses.
+
+    The point-in-polygon join reads the catalog and the area table several times
+    (grid cells, edge strips, the join back). Both are small, one row per
+    boundary, so they are cached for the one write of the matched pairs and
+    released once that table is on shared storage; the ledger under the catalog is
+    scanned once.
+    """
+    cat = catalog(spark, data_dir).persist()
+    areas = area_income_rows(spark, data_dir).persist()
+    try:
+        pairs = materialize(M.matched_districts(cat, areas), "matched_pairs")
+    finally:
+        cat.unpersist()
+        areas.unpersist()
     return materialize(M.with_quintiles(pairs), "matched_districts")
 
 

@@ -27,17 +27,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def grid_cell_size(boxes: DataFrame, max_cells_per_side: int = 32):
-    """Scalar cell size from polygon boxes: the median box side, raised so no
-    polygon spans more than ``max_cells_per_side`` cells along an axis."""
+def grid_cell_size(boxes: DataFrame, max_cells_per_side: int = 32) -> float:
+    """Cell size from polygon boxes: the median box side, raised so no polygon
+    spans more than ``max_cells_per_side`` cells along an axis.
+
+    One small aggregation returns a single number, which the join then uses as a
+    literal; a scalar subquery would instead re-evaluate the polygon input at every
+    place the size is referenced.
+    """
     w = F.col("x_max") - F.col("x_min")
     h = F.col("y_max") - F.col("y_min")
-    size = boxes.agg(F.greatest(
+    row = boxes.agg(F.greatest(
         F.percentile_approx(F.greatest(w, h), 0.5),
         F.max(w) / F.lit(float(max_cells_per_side)),
         F.max(h) / F.lit(float(max_cells_per_side)),
-        F.lit(1e-9)).alias("cell"))
-    return size.scalar()
+        F.lit(1e-9)).alias("cell")).first()
+    return float(row.cell) if row is not None and row.cell is not None else 1.0
 
 
 def polygon_edges(polygons: DataFrame, polygon_id="area_id", geometry_col: str = "geometry",
@@ -104,29 +109,26 @@ def spatial_join_within(points: DataFrame, polygons: DataFrame, point_col: str =
     key = list(key) if key else [c for c in points.columns if c != point_col]
     box_cols = ["x_min", "y_min", "x_max", "y_max"]
     boxes = polygons.select(polygon_id, *box_cols)
-    size = cell if cell is not None else grid_cell_size(boxes, max_cells_per_side)
-    size = size if not isinstance(size, (int, float)) else F.lit(float(size))
-    c = F.col("_cell")
-    h = c / F.lit(float(strips_per_cell))
-
-    poly_cells = (boxes.withColumn("_cell", size)
-                  .withColumn("_gx", F.explode(F.sequence(F.floor(F.col("x_min") / c), F.floor(F.col("x_max") / c))))
-                  .withColumn("_gy", F.explode(F.sequence(F.floor(F.col("y_min") / c), F.floor(F.col("y_max") / c))))
-                  .drop("_cell"))
+    size = float(cell) if cell is not None else grid_cell_size(boxes, max_cells_per_side)
+    c = F.lit(size)
+    h = F.lit(size / float(strips_per_cell))
+
+    poly_cells = (boxes.withColumn("_gx", F.explode(F.sequence(F.floor(F.col("x_min") / c),
+                                                                F.floor(F.col("x_max") / c))))
+                  .withColumn("_gy", F.explode(F.sequence(F.floor(F.col("y_min") / c),
+                                                          F.floor(F.col("y_max") / c)))))
     pts = (points.where(F.col(point_col).isNotNull())
-           .select(*key, F.col(point_col)["x"].alias("_px"), F.col(point_col)["y"].alias("_py"))
-           .withColumn("_cell", size))
-    point_cells = (pts.withColumn("_gx", F.floor(F.col("_px") / c)).withColumn("_gy", F.floor(F.col("_py") / c))
-                   .withColumn("_strip", F.floor(F.col("_py") / h)).drop("_cell"))
+           .select(*key, F.col(point_col)["x"].alias("_px"), F.col(point_col)["y"].alias("_py")))
+    point_cells = pts.select("*", F.floor(F.col("_px") / c).alias("_gx"), F.floor(F.col("_py") / c).alias("_gy"),
+                             F.floor(F.col("_py") / h).alias("_strip"))
     candidates = (point_cells.join(poly_cells, ["_gx", "_gy"])
                   .where((F.col("_px") >= F.col("x_min")) & (F.col("_px") <= F.col("x_max"))
                          & (F.col("_py") >= F.col("y_min")) & (F.col("_py") <= F.col("y_max")))
                   .select(*key, polygon_id, "_px", "_py", "_strip"))
 
-    edges = polygon_edges(polygons.select(polygon_id, geometry_col), polygon_id, geometry_col).withColumn(
-        "_cell", size)
+    edges = polygon_edges(polygons.select(polygon_id, geometry_col), polygon_id, geometry_col)
     lo_y, hi_y = F.least("y1", "y2"), F.greatest("y1", "y2")
-    strips = edges.withColumn("_strip", F.explode(F.sequence(F.floor(lo_y / h), F.floor(hi_y / h)))).drop("_cell")
+    strips = edges.withColumn("_strip", F.explode(F.sequence(F.floor(lo_y / h), F.floor(hi_y / h))))
 
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     px, py = F.col("_px"), F.col("_py")

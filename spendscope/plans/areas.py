@@ -61,11 +61,10 @@ def survey_estimates(brackets: DataFrame) -> DataFrame:
 
 def area_income(areas: DataFrame, brackets: DataFrame) -> DataFrame:
     """Every area boundary with its parsed geometry, latest household count and income."""
-    shapes = area_geometry(areas)
-    names = areas.select("area_id", normalize_name("community").alias("area_name"))
+    named = areas.select("area_id", normalize_name("community").alias("area_name"), "the_geom")
+    shapes = area_geometry(named, carry=("area_name",))
     est = survey_estimates(brackets)
-    return (names.join(shapes, "area_id")
-            .join(est, "area_name", "left")
+    return (shapes.join(est, "area_name", "left")
             .select("area_id", "area_name", "geometry", "is_valid", "income", "households",
                     "x_min", "y_min", "x_max", "y_max"))
 

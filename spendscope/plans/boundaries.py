@@ -122,10 +122,13 @@ def read_features(spark, path: str) -> DataFrame:
                        F.col("value").alias("feature"))
 
 
-def area_geometry(areas: DataFrame) -> DataFrame:
-    """Area boundaries parsed, with their bounding boxes (null when invalid)."""
-    parsed = with_parsed_geometry(areas.select("area_id", "the_geom"), "the_geom")
-    return parsed.select("area_id", "geometry", "is_valid", *bounding_box("geometry"))
+def area_geometry(areas: DataFrame, carry=()) -> DataFrame:
+    """Area boundaries parsed, with their bounding boxes (null when invalid).
+
+    Columns named in ``carry`` are kept beside the parsed shape.
+    """
+    parsed = with_parsed_geometry(areas.select("area_id", *carry, "the_geom"), "the_geom")
+    return parsed.select("area_id", *carry, "geometry", "is_valid", *bounding_box("geometry"))
 
 
 # Reference statements over the raw tables, used by the tests.
