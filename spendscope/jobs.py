@@ -55,6 +55,12 @@ def ledger_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                           "revenue", "filed_at", "bad")
 
 
+def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ledger rows that cleaning sets aside, with the reason for each."""
+    return L.quarantine_rows(read_table(spark, data_dir, "tif_ledger")).select(
+        "record_id", "tif_number", "report_year", "reason")
+
+
 def currency_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.currency_fields(raw_ledger(spark, data_dir))
 
@@ -319,6 +325,10 @@ def fitted_line(spark: SparkSession, data_dir: str, points: int = 200) -> DataFr
     return N.spending_line(matched(spark, data_dir), points)
 
 
+def ratio_fitted_line(spark: SparkSession, data_dir: str, limit: float = 10.0, points: int = 200) -> DataFrame:
+    return N.ratio_line(matched(spark, data_dir), limit, points)
+
+
 # Trend
 
 

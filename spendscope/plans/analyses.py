@@ -125,6 +125,14 @@ def spending_line(di: DataFrame, points: int = 200) -> DataFrame:
     return fitted_line(fit, points)
 
 
+def ratio_line(di: DataFrame, limit: float = 10.0, points: int = 200) -> DataFrame:
+    """Predicted ratio along an even income grid from the ratio-on-income fit
+    (rows with a ratio present and strictly below ``limit``)."""
+    kept = di.where(F.col("ratio") < F.lit(float(limit)))
+    fit = ols_fit(kept, F.col("income") / 1000.0, F.col("ratio"))
+    return fitted_line(fit, points)
+
+
 # Reference statements over the raw tables, used by the tests.
 
 def _frac(p):
@@ -273,3 +281,9 @@ FITTED_LINE_SQL = f"""WITH {MATCHED_SQL},
 SELECT CAST(i AS INTEGER) AS i, x_min + i * (x_max - x_min) / 199 AS x,
        intercept + slope * (x_min + i * (x_max - x_min) / 199) AS y
 FROM fit, range(0, 200) g(i) WHERE slope IS NOT NULL"""
+
+RATIO_FITTED_LINE_SQL = f"""WITH {MATCHED_SQL}, ratio_rows AS (SELECT * FROM district_income WHERE ratio < 10),
+{fit_sql('ratio_rows', 'income / 1000', 'ratio')}
+SELECT CAST(i AS INTEGER) AS i, x_min + i * (x_max - x_min) / 199 AS x,
+       intercept + slope * (x_min + i * (x_max - x_min) / 199) AS y
+FROM fit, range(0, 200) g(i) WHERE slope IS NOT NULL"""

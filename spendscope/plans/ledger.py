@@ -47,8 +47,16 @@ def parse_ledger(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows without a usable district id or year, with their original text."""
-    return raw.where(normalize_id("tif_number").isNull() | parse_year("report_year").isNull())
+    """Raw rows without a usable district id or year, with their original text and a reason.
+
+    ``reason`` names what is missing: ``missing district id``, ``missing report
+    year``, or both joined by ``; ``.
+    """
+    no_id = normalize_id("tif_number").isNull()
+    no_year = parse_year("report_year").isNull()
+    reason = F.concat_ws("; ", F.when(no_id, F.lit("missing district id")),
+                         F.when(no_year, F.lit("missing report year")))
+    return raw.where(no_id | no_year).withColumn("reason", reason)
 
 
 def currency_fields(raw: DataFrame) -> DataFrame:
@@ -207,6 +215,12 @@ SELECT row_id, district_id, year, expenditure, increment_cum, revenue, filed_at,
        (district_id IS NULL OR year IS NULL) AS bad
 FROM parsed"""
 
+QUARANTINE_ROWS_SQL = f"""SELECT record_id, tif_number, report_year,
+  concat_ws('; ', CASE WHEN {q.norm_id('tif_number')} IS NULL THEN 'missing district id' END,
+                  CASE WHEN {q.integral('report_year')} IS NULL THEN 'missing report year' END) AS reason
+FROM tif_ledger
+WHERE {q.norm_id('tif_number')} IS NULL OR {q.integral('report_year')} IS NULL"""
+
 CURRENCY_PARSE_SQL = f"""SELECT record_id,
   {q.money('total_expenditure')} AS expenditure,
   {q.money('property_tax_increment_cumulative')} AS increment_cum,

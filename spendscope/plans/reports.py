@@ -12,9 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendscope.operators.regression import fitted_line, ols_fit
 from spendscope.plans import analyses as N
 from spendscope.plans import areas as A
 from spendscope.plans import boundaries as B
@@ -65,8 +63,7 @@ def equity_report(spark: SparkSession, root: str, ledger: DataFrame, union: Data
     w.write("spending_vs_income", N.spending_vs_income(di))
     w.write("ratio_vs_income", N.ratio_vs_income(di))
     w.write("spending_fitted_line", N.spending_line(di))
-    ratio_rows = di.where(F.col("ratio") < 10.0)
-    w.write("ratio_fitted_line", fitted_line(ols_fit(ratio_rows, F.col("income") / 1000.0, F.col("ratio"))))
+    w.write("ratio_fitted_line", N.ratio_line(di))
     trend = w.write("tier_trend", T.tier_trend(ledger, T.income_lookup(di)))
     w.write("tier_trend_table", T.tier_trend_table(trend))
     w.write("gap_growth", T.gap_growth(trend))

@@ -205,3 +205,16 @@ def test_join_ignores_cell_size(spark):
         rows = spatial_join_within(points, polys, "pt", "area_id", key=["pid"], cell=cell).collect()
         results.append(sorted((r.pid, r.area_id) for r in rows))
     assert results[0] == results[1] == results[2]
+
+
+def test_quarantine_reason_names_what_is_missing(spark):
+    from spendscope.plans.ledger import quarantine_rows
+    # Made-up raw ledger rows: one clean, one without an id, one with an unusable
+    # year, and one missing both.
+    rows = [(1, "T-7", "2021", "$5"), (2, None, "2021", "$5"), (3, "T-8", "FY2021", "$5"),
+            (4, None, "", "$5")]
+    raw = spark.createDataFrame(rows, "record_id bigint, tif_number string, report_year string, "
+                                      "total_expenditure string")
+    got = {r.record_id: r.reason for r in quarantine_rows(raw).collect()}
+    assert got == {2: "missing district id", 3: "missing report year",
+                   4: "missing district id; missing report year"}
