@@ -2,44 +2,53 @@
 
 Quantiles are linearly interpolated at position ``p(n-1)`` over the sorted values,
 as in the usual "linear" definition. Values are first reduced to a frequency
-table (one row per distinct value, built with partial aggregation), and Spark's
-exact ``percentile`` runs over that table with the counts as frequencies, so its
-buffer holds distinct values only, never one entry per input row.
-
-Floating-point positions can land a hair away from an integral rank (``0.2 * 35``
-is ``7.000000000000001``), which would nudge an edge off the data value it should
-equal and move that value into the next bin. Where ``p(n-1)`` is mathematically
-integral the edge is therefore snapped to the nearest data value, found by a
-second distributed ``min_by`` over the frequency table.
+table; when its size is checked to fit one task, Spark's ``percentile`` runs on it.
+Otherwise quantiles are found by distributed selection, so no task ever holds all
+values of a group:
+
+1. Values are reduced to a frequency table (one row per distinct value, built with
+   partial aggregation), so a value repeated many times is one row.
+2. Mergeable approximate quantile sketches cut each group's distinct values into
+   about ``buckets`` ranges of similar size; each range's row count is summed, and
+   a running total over the ranges (at most ``buckets`` rows per group) gives the
+   rank span each range covers.
+3. Only the ranges holding a wanted rank are kept. Their values are sorted within
+   their range, each value's rank span follows from a running total of counts, and
+   the values at the wanted ranks are read off.
+
+Where ``p(n-1)`` is integral (checked exactly, on rational probabilities) the
+quantile is the data value at that rank, so floating-point noise in the position
+never nudges an edge off the value it should equal and never moves that value
+into the next bin. Otherwise it interpolates between the two neighbouring ranks.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.session import shared_dir
+
 
 def _fractions(probs):
     return [Fraction(p).limit_denominator(10_000) for p in probs]
 
 
-def exact_quantiles(df: DataFrame, col: str, probs, by=(), out: str = "q",
-                    weight: str | None = None) -> DataFrame:
-    """Exact interpolated quantiles of ``col`` (nulls ignored), one row per group of ``by``.
+def _rank_floor(f: Fraction):
+    """``floor(f * (n - 1))`` in exact integer arithmetic, and whether it is exact."""
+    scaled = (F.col("n") - 1) * F.lit(f.numerator)
+    rem = scaled % F.lit(f.denominator)
+    return ((scaled - rem) / F.lit(f.denominator)).cast("bigint"), rem == 0
 
-    Returns the ``by`` columns, ``out`` (an array aligned with ``probs``) and ``n``
-    (the number of non-null values). With ``weight``, each row counts that many times.
-    Without ``by`` the result is a single row (absent when there are no values);
-    the group statistics are then attached to the frequency table as a scalar
-    rather than by a join.
+
+def _percentile_on_frequencies(freq: DataFrame, probs, fracs, by, out: str) -> DataFrame:
+    """Quantiles of a frequency table small enough for one task, by Spark's ``percentile``.
+
+    Where ``p(n-1)`` is integral the result is snapped to the nearest data value,
+    which is the value at that rank.
     """
-    by = list(by)
-    v = F.col(col).cast("double")
-    w = F.col(weight) if weight else F.lit(1)
-    freq = (df.where(F.col(col).isNotNull()).groupBy(*by, v.alias("_v"))
-            .agg(F.sum(w).cast("bigint").alias("_w")))
     plits = F.array(*[F.lit(float(p)) for p in probs])
     stats = [F.percentile(F.col("_v"), plits, F.col("_w")).alias("_q"), F.sum("_w").alias("n")]
     nearest = [F.min_by("_v", F.abs(F.col("_v") - F.col("_q")[i])).alias(f"_s{i}") for i in range(len(probs))]
@@ -52,9 +61,102 @@ def exact_quantiles(df: DataFrame, col: str, probs, by=(), out: str = "q",
         bound = freq.withColumn("_st", scalar).select("_v", F.col("_st._q").alias("_q"), F.col("_st.n").alias("n"))
         both = bound.agg(F.first("_q").alias("_q"), F.first("n").alias("n"), *nearest)
         both = both.where(F.col("n").isNotNull())
-    n1 = F.col("n") - 1
-    edges = [F.when((n1 * F.lit(f.numerator)) % F.lit(f.denominator) == 0, F.col(f"_s{i}"))
-             .otherwise(F.col("_q")[i]) for i, f in enumerate(_fractions(probs))]
+    edges = [F.when(_rank_floor(f)[1], F.col(f"_s{i}")).otherwise(F.col("_q")[i]) for i, f in enumerate(fracs)]
+    return both.select(*by, F.array(*edges).alias(out), F.col("n").cast("bigint").alias("n"))
+
+
+def exact_quantiles(df: DataFrame, col: str, probs, by=(), out: str = "q",
+                    weight: str | None = None, buckets: int = 1000,
+                    accuracy: int = 10_000, single_task_limit: int = 1_000_000) -> DataFrame:
+    """Exact interpolated quantiles of ``col`` (nulls ignored), one row per group of ``by``.
+
+    Returns the ``by`` columns, ``out`` (an array aligned with ``probs``) and ``n``
+    (the number of non-null values). With ``weight``, each row counts that many
+    times. Groups without values are absent, so without ``by`` the result is a
+    single row, or none when there are no values. ``buckets`` and ``accuracy``
+    size the ranges used for the selection; they change how work is split, never
+    the result.
+
+    When the frequency table holds at most ``single_task_limit`` distinct values,
+    its size is known to fit one task, and Spark's exact ``percentile`` runs on it
+    directly, with counts as frequencies; beyond that the distributed selection
+    runs. Both give the same numbers.
+    """
+    by = list(by)
+    fracs = _fractions(probs)
+    v = F.col(col).cast("double")
+    w = F.col(weight) if weight else F.lit(1)
+    freq = (df.where(F.col(col).isNotNull()).groupBy(*by, v.alias("_v"))
+            .agg(F.sum(w).cast("bigint").alias("_w"))
+            .where(F.col("_w") > 0))
+    # The selection reads the frequency table several times; a reliable checkpoint
+    # in the shared folder computes it, and everything upstream, once.
+    shared_dir(df.sparkSession)
+    freq = freq.checkpoint(eager=True)
+    if freq.count() <= single_task_limit:
+        return _percentile_on_frequencies(freq, probs, fracs, by, out)
+
+    # Range bounds and the value count of every group.
+    splits = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    sketch = (freq.groupBy(*by)
+              .agg(F.percentile_approx("_v", splits, accuracy).alias("_b"), F.sum("_w").alias("n"))
+              .where(F.col("n") > 0))
+    if by:
+        tagged = freq.join(sketch.select(*by, "_b"), by)
+    else:
+        tagged = freq.withColumn("_b", sketch.select("_b").scalar())
+    tagged = tagged.select(*by, "_v", "_w",
+                           F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_k"))
+
+    # Rank span [_lo, _hi) of every range, from a running total over the ranges.
+    per_range = tagged.groupBy(*by, "_k").agg(F.sum("_w").alias("_rw"))
+    running = Window.partitionBy(*by).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_range = (per_range.withColumn("_hi", F.sum("_rw").over(running))
+                 .withColumn("_lo", F.col("_hi") - F.col("_rw")))
+
+    # The ranks each probability needs: the floor of p(n-1) and, unless it is
+    # integral, the next rank up.
+    wanted = []
+    for i, f in enumerate(fracs):
+        low, exact = _rank_floor(f)
+        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(0).alias("side"), low.alias("r")))
+        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"),
+                               F.when(exact, low).otherwise(low + 1).alias("r")))
+    ranks = sketch.select(*by, F.array(*wanted).alias("_ranks"))
+    if by:
+        per_range = per_range.join(ranks, by)
+    else:
+        per_range = per_range.withColumn("_ranks", ranks.select("_ranks").scalar())
+    needed = per_range.select(*by, "_k", "_lo", F.explode(F.filter(
+        "_ranks", lambda t: (t["r"] >= F.col("_lo")) & (t["r"] < F.col("_hi")))).alias("_t"))
+    needed = needed.select(*by, "_k", "_lo", "_t.i", "_t.side", "_t.r")
+
+    # Sort only the values of the ranges that hold a wanted rank.
+    keep = needed.select(*by, "_k", "_lo").distinct()
+    within = Window.partitionBy(*by, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                     Window.currentRow)
+    spans = (tagged.join(keep, [*by, "_k"])
+             .withColumn("_end", F.col("_lo") + F.sum("_w").over(within))
+             .select(*by, "_k", "_v", (F.col("_end") - F.col("_w")).alias("_start"), "_end"))
+    picked = (spans.join(needed.drop("_lo"), [*by, "_k"])
+              .where((F.col("r") >= F.col("_start")) & (F.col("r") < F.col("_end")))
+              .select(*by, "i", "side", "_v"))
+
+    values = picked.groupBy(*by).agg(*[
+        F.max(F.when((F.col("i") == i) & (F.col("side") == side), F.col("_v"))).alias(f"_x{i}_{side}")
+        for i in range(len(fracs)) for side in (0, 1)])
+    if by:
+        both = values.join(sketch.select(*by, "n"), by)
+    else:
+        both = values.withColumn("n", sketch.select("n").scalar()).where(F.col("n").isNotNull())
+    edges = []
+    for i, f in enumerate(fracs):
+        pos = F.lit(float(probs[i])) * (F.col("n") - 1).cast("double")
+        low, exact = _rank_floor(f)
+        low = low.cast("double")
+        lo_v, hi_v = F.col(f"_x{i}_0"), F.col(f"_x{i}_1")
+        interp = (low + 1 - pos) * lo_v + (pos - low) * hi_v
+        edges.append(F.when(exact | (lo_v == hi_v), lo_v).otherwise(interp))
     return both.select(*by, F.array(*edges).alias(out), F.col("n").cast("bigint").alias("n"))
 
 

@@ -98,12 +98,15 @@ def median_spending_gap(di: DataFrame) -> DataFrame:
     edges = exact_quantiles(di, "income", [1 / 3, 2 / 3]).select("q").scalar()
     v = scale_units("cumulative_expenditure", 1e6)
     bound = di.withColumn("_e", edges)
-    tails = bound.select(v.alias("v"), (F.col("income") >= F.col("_e")[1]).alias("hi"),
-                         (F.col("income") <= F.col("_e")[0]).alias("lo"))
-    both = tails.select(F.when(F.col("hi"), F.col("v")).alias("h"), F.when(F.col("lo"), F.col("v")).alias("l"))
-    med = both.agg(F.median("h").alias("high_median_m"), F.median("l").alias("low_median_m"))
+    # A row in both tails (possible only when the two edges are equal) counts in each.
+    tail = F.explode(F.array(F.when(F.col("income") >= F.col("_e")[1], F.lit("high")),
+                             F.when(F.col("income") <= F.col("_e")[0], F.lit("low"))))
+    tails = bound.select(v.alias("v"), tail.alias("tail")).where(F.col("tail").isNotNull())
+    med = exact_quantiles(tails, "v", [0.5], by=["tail"])
+    pick = med.agg(F.max(F.when(F.col("tail") == "high", F.col("q")[0])).alias("high_median_m"),
+                   F.max(F.when(F.col("tail") == "low", F.col("q")[0])).alias("low_median_m"))
     gap = F.when(F.col("low_median_m") > 0, F.col("high_median_m") / F.col("low_median_m"))
-    return med.select("high_median_m", "low_median_m", gap.alias("gap"))
+    return pick.select("high_median_m", "low_median_m", gap.alias("gap"))
 
 
 def spending_vs_income(di: DataFrame) -> DataFrame:

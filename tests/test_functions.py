@@ -218,3 +218,40 @@ def test_quarantine_reason_names_what_is_missing(spark):
     got = {r.record_id: r.reason for r in quarantine_rows(raw).collect()}
     assert got == {2: "missing district id", 3: "missing report year",
                    4: "missing district id; missing report year"}
+
+
+def _brute_quantiles(values, probs):
+    from fractions import Fraction
+    a, n, out = sorted(values), len(values), []
+    for p in probs:
+        f = Fraction(p).limit_denominator(10_000)
+        lo, rem = divmod((n - 1) * f.numerator, f.denominator)
+        pos = p * (n - 1)
+        out.append(a[lo] if rem == 0 else (lo + 1 - pos) * a[lo] + (pos - lo) * a[lo + 1])
+    return out
+
+
+@pytest.mark.parametrize("limit", [0, 10_000_000])
+def test_exact_quantiles_selection_matches_sorting(spark, limit):
+    import random
+    from spendscope.operators.quantiles import exact_quantiles
+    rng = random.Random(7)
+    probs = [0.0, 0.05, 0.2, 1 / 3, 0.5, 2 / 3, 0.95, 0.99, 1.0]
+    # Many repeated small integers plus spread-out values, in two groups, with a null.
+    rows = [(rng.choice(["a", "b"]), float(rng.choice([rng.randint(0, 20), rng.random() * 1e6])))
+            for _ in range(2500)] + [("a", None), ("c", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    whole = exact_quantiles(df, "v", probs, buckets=16, accuracy=100, single_task_limit=limit).collect()
+    expected = _brute_quantiles([v for _, v in rows if v is not None], probs)
+    assert whole[0].n == 2501
+    assert whole[0].q == pytest.approx(expected, rel=1e-12)
+    grouped = {r.g: r.q for r in exact_quantiles(df, "v", probs, by=["g"], buckets=8, accuracy=50,
+                                                  single_task_limit=limit).collect()}
+    for key in ("a", "b", "c"):
+        sub = [v for k, v in rows if k == key and v is not None]
+        assert grouped[key] == pytest.approx(_brute_quantiles(sub, probs), rel=1e-12)
+    empty = spark.createDataFrame([("a", None)], "g string, v double")
+    assert exact_quantiles(empty, "v", probs, single_task_limit=limit).collect() == []
+    weighted = spark.createDataFrame([(1.0, 3), (2.0, 0), (5.0, 1)], "v double, w int")
+    assert exact_quantiles(weighted, "v", [0, 0.5, 1], weight="w", single_task_limit=limit).collect()[0].q == [
+        1.0, 1.0, 5.0]
