@@ -62,7 +62,7 @@ def parse_currency(c) -> Column:
     digits with an optional fraction, rounded half-even to cents. ``($5)``,
     ``pending``, ``nan``, ``inf``, ``-`` and empty text give null.
     """
-    t = trim_unicode(F.regexp_replace(_col(c), r"[$,]", ""))
+    t = trim_unicode(F.translate(_col(c), "$,", ""))
     exact = t.try_cast("decimal(38,18)")
     return F.when(t.rlike(_DECIMAL), F.bround(exact, 2).try_cast(MONEY_TYPE))
 
@@ -72,7 +72,7 @@ def parse_count(c) -> Column:
 
     ``1,269`` and ``1269.0`` give 1269; ``$5``, ``N/A``, ``-``, ``*`` and empty text give null.
     """
-    return parse_integral(F.regexp_replace(_col(c), ",", ""), "bigint")
+    return parse_integral(F.translate(_col(c), ",", ""), "bigint")
 
 
 def format_money(c, unit: str = "", digits: int = 0, separator: bool = True) -> Column:
