@@ -92,3 +92,16 @@ def test_district_income_edges_do_not_repeat(spark, data_root):
     q = analyses.income_quantiles(di).orderBy("prob").collect()
     values = [r.value for r in q]
     assert values == sorted(values) and len(set(values)) == len(values)
+
+
+def test_matching_and_rollup_plans_stay_relational(spark, data_root):
+    """The point-in-polygon join uses equi-join keys (no nested loop or Cartesian
+    product), and neither it nor the ledger rollup evaluates Python per row."""
+    from spendscope import jobs
+    from spendscope.plans import matching
+    folder = os.path.join(data_root, "odd")
+    pairs = matching.matched_districts(jobs.catalog(spark, folder), jobs.area_income_rows(spark, folder))
+    for df in (pairs, jobs.district_rollup(spark, folder)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for node in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan, node
