@@ -54,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a shared folder before running jobs that write tables")
     value = tempfile.mkdtemp(prefix="spendscope-")
-    spark.conf.set(CHECKPOINT_KEY, value)
     spark.sparkContext.setCheckpointDir(value)
     return value
 
