@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.llm.components import components
@@ -106,17 +106,12 @@ def close_prints(prints: DataFrame, distance: int = 4) -> DataFrame:
         bits = [b for b in range(64) if not left_out[0] <= b < left_out[1]]
         small.append((sum(1 << b for b in bits), 1 << left_out[0], _flips(bits, (pair_radius + 1) // 2)))
     emitted = prints.select("print").mapInArrow(_variants(small), VARIANT_ROWS)
-    met = materialize(
-        emitted.groupBy("variant").agg(F.count("*").alias("n"), F.min("print").alias("least"),
-                                               F.max("print").alias("most"))
-        .filter("n > 1"), "met")
-    pairs = met.filter("n = 2").select(F.col("least").alias("a"), F.col("most").alias("b"))
-    shared = materialize(
-        emitted.join(met.filter("n > 2").select("variant", "n"), "variant"), "shared")
+    on_variant = F.count("*").over(Window.partitionBy("variant"))
+    shared = materialize(emitted.withColumn("n", on_variant).filter("n > 1"), "shared-variants")
     few = shared.filter(F.col("n") <= CROWD).select("variant", "print")
     among = (few.withColumnRenamed("print", "a").join(few.withColumnRenamed("print", "b"), "variant")
              .filter("a < b").select("a", "b"))
-    checked = pairs.union(among).distinct().filter(
+    checked = among.distinct().filter(
         F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
     crowded = shared.filter(F.col("n") > CROWD).select("print").distinct()
     full = [((1 << 64) - 1, 0, _flips(range(64), (distance + 1) // 2))]
