@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendscope.llm.shards import WORD
 from spendscope.session import materialize
 
-ROWS_PER_STEP = 5000
+ROWS_PER_STEP = 500
 
 
 def water_fill(sources: DataFrame, max_epochs: float) -> DataFrame:

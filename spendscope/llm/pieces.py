@@ -27,6 +27,7 @@ from spendscope.llm.word_arrays import row_slices
 
 MARK = "▁"
 WORDS_HELD = 200_000
+PAIRS_HELD = 500_000
 _MARKED = re.compile(r" *[^ \n\r\t]+| +|[\n\r\t]")
 
 
@@ -61,7 +62,9 @@ class PieceCoder:
 
     def _forget(self) -> None:
         self.table: dict[str, int] = {}
-        self.found, self.ends = [], [0]
+        self.found, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        if len(self.stable) > PAIRS_HELD:
+            self.stable.clear()
 
     def merge(self, text: str) -> list[str]:
         """Join the neighbours that make the best-scored piece until none make one."""
@@ -119,13 +122,16 @@ class PieceCoder:
         if len(self.table) > WORDS_HELD:
             self._forget()
         new = {w.replace(" ", MARK): w for w in set(words).difference(self.table)}
+        found, sizes = [], []
         for word, ids in self.segment(new):
-            self.table[new[word]] = len(self.ends) - 1
-            self.found += ids
-            self.ends.append(len(self.found))
-        ends = np.array(self.ends)
+            self.table[new[word]] = len(self.table)
+            found += ids
+            sizes.append(len(ids))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64))
+        self.found = np.append(self.found, np.array(found, np.int32))
+        ends = self.ends
         at = np.fromiter(map(self.table.__getitem__, words), np.int64, len(words))
-        ids = gather(np.array(self.found, np.int32), ends[at], ends[at + 1] - ends[at])
+        ids = gather(self.found, ends[at], ends[at + 1] - ends[at])
         bounds = np.append(0, np.cumsum(ends[at + 1] - ends[at]))
         return ids, bounds[np.append(0, np.cumsum(counts, dtype=np.int64))]
 
