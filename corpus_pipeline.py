@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm.mixing import cycling_weights, mix_sources
+from spendscope.llm.mixing import Mix, cycling_weights
 from spendscope.llm.passages import drop_passages, repeated_passages
 from spendscope.llm.pieces import default_model, encode_texts
 from spendscope.llm.quality import score_quality, train_quality
@@ -41,9 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources reach their target weights."""
-    copies = materialize(mix_sources(docs, cycling_weights()).filter("copies > 0").select("doc_id", "copies"), "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    return Mix(docs, cycling_weights()).repeat(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

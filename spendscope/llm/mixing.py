@@ -50,51 +50,75 @@ def _fill(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.assign(extra=extra)[["row", "extra"]]
 
 
-def mix_sources(docs: DataFrame, weight: Column, max_epochs: float = 3.0, seed: int = 17,
-                id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source") -> DataFrame:
-    """One row per input row: id, source, size, source_size, target and ``copies``.
-
-    ``size`` counts the text's words (null: 0). ``weight`` is a column over (source,
-    ``position``), the source's place by code point from 0, null last. ``copies`` is how
-    often the mix repeats the row, never above ``max_epochs``; a source's repeated words miss
-    its target by less than its smallest unrepeated document in the last step of the draw.
-    The draw depends on ids, texts' sizes and the seed alone, so a rerun gives the same mix.
+def _step(id_column: str, seed: int, steps: int) -> Column:
+    """A row's place in the seeded draw, cut into equal steps."""
+    return F.floor((F.xxhash64(F.lit(seed), F.col(id_column)) / F.lit(2.0 ** 64) + 0.5) * steps).cast("long")
+
+
+class Mix:
+    """How often to repeat each row so that sources reach their targets.
+
+    ``weight`` is a column over (source, ``position``), the source's place by code point from 0,
+    null last. A source's whole epochs go to all its rows. For the fraction that remains, rows
+    are drawn once more in a seeded order, which is cut into steps: whole steps are taken while
+    they fit, then single rows of one more step. The plan is a row per source and the few rows
+    drawn singly, so texts are repeated where they lie. It depends on ids, word counts and the
+    seed alone, and a rerun gives the same mix.
     """
-    text = F.col(text_column)
-    rows = materialize(docs.select(
-        F.col(id_column).alias("row"), F.col(source_column).alias("source"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    ).withColumn("draw", F.xxhash64(F.lit(seed), "row")), "mix-rows")
-    steps = max(1, rows.count() // ROWS_PER_STEP)
-    # The draw's range is cut into equal steps; only the step in which a source's target is
-    # reached needs its rows one by one.
-    rows = rows.withColumn("step", F.floor((F.col("draw") / F.lit(2.0 ** 64) + 0.5) * steps).cast("long"))
-    by_step = materialize(rows.groupBy("source", "step").agg(F.sum("size").alias("words")), "mix-steps")
-    order = Window.orderBy(F.col("source").asc_nulls_last())
-    sources = (by_step.groupBy("source").agg(F.sum("words").alias("source_size"))
-               .withColumn("position", F.row_number().over(order) - 1))
-    sources = materialize(sources.withColumn("weight", weight.cast("double")), "mix-sources")
-    targets = water_fill(sources, max_epochs).select(
-        F.col("source").alias("of"), "source_size", "target",
-        F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int").alias("whole"))
-    so_far = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    filled = (by_step.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
-              .join(targets, F.col("source").eqNullSafe(F.col("of")))
-              .withColumn("room", F.col("target") - F.col("whole") * F.col("source_size") - F.col("before"))
-              .select("of", "step", "source_size", "target", "whole", "words", "room"))
-    placed = rows.join(filled, rows["source"].eqNullSafe(filled["of"]) & (rows["step"] == filled["step"])) \
-        .select("row", "source", "size", "draw", "source_size", "target", "whole", "words", "room",
-                rows["step"].alias("step"))
-    last = (F.col("room") > 0) & (F.col("room") < F.col("words"))
-    drawn = (placed.filter(last).groupBy("source", "step")
-             .applyInPandas(_fill, f"row {dict(rows.dtypes)['row']}, extra int")
-             .groupBy("row").agg(F.max("extra").alias("extra")))
-    return (placed.join(drawn.withColumnRenamed("row", "drawn"), F.col("row") == F.col("drawn"), "left")
-            .select(F.col("row").alias(id_column), F.col("source").alias(source_column), "size",
-                    "source_size", "target",
-                    (F.col("whole") + F.when(last, F.coalesce("extra", F.lit(0)))
-                     .otherwise((F.col("room") > 0).cast("int"))).alias("copies")))
+
+    def __init__(self, docs: DataFrame, weight: Column, max_epochs: float = 3.0, seed: int = 17,
+                 id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"):
+        self.id_column, self.source_column, self.seed = id_column, source_column, seed
+        self.rows = materialize(docs.select(
+            F.col(id_column), F.col(source_column),
+            F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("mix_words")), "mix-rows")
+        self.steps = max(1, self.rows.count() // ROWS_PER_STEP)
+        rows = self.rows.select(
+            F.col(id_column).alias("row"), F.col(source_column).alias("source"), F.col("mix_words").alias("size"),
+            F.xxhash64(F.lit(seed), F.col(id_column)).alias("draw"), _step(id_column, seed, self.steps).alias("step"))
+        by_step = materialize(rows.groupBy("source", "step").agg(F.sum("size").alias("words")), "mix-steps")
+        order = Window.orderBy(F.col("source").asc_nulls_last())
+        sources = (by_step.groupBy("source").agg(F.sum("words").alias("source_size"))
+                   .withColumn("position", F.row_number().over(order) - 1))
+        sources = materialize(sources.withColumn("weight", weight.cast("double")), "mix-sources")
+        targets = water_fill(sources, max_epochs).select(
+            F.col("source").alias("mix_source"), F.col("source_size").alias("mix_size"),
+            F.col("target").alias("mix_target"),
+            F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int").alias("mix_whole"))
+        so_far = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+        filled = materialize(
+            by_step.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
+            .join(targets, F.col("source").eqNullSafe(F.col("mix_source")))
+            .withColumn("room", F.col("mix_target") - F.col("mix_whole") * F.col("mix_size") - F.col("before")), "mix-filled")
+        fits = (F.col("room") > 0) & (F.col("room") >= F.col("words"))
+        self.sources = materialize(
+            filled.groupBy("mix_source", "mix_size", "mix_target", "mix_whole")
+            .agg(F.coalesce(F.max(F.when(fits, F.col("step"))), F.lit(-1)).alias("mix_last")), "mix-plan")
+        last = filled.filter((F.col("room") > 0) & ~fits).select("mix_source", F.col("step").alias("mix_step"), "room")
+        self.drawn = materialize(
+            rows.join(last, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("step") == F.col("mix_step")))
+            .groupBy("source", "step").applyInPandas(_fill, f"row {dict(rows.dtypes)['row']}, extra int")
+            .filter("extra = 1").select(F.col("row").alias("mix_row")).distinct(), "mix-drawn")
+
+    def add_copies(self, rows: DataFrame) -> DataFrame:
+        """Add mix_copies, and the source's mix_size and mix_target, to rows with the ids and sources."""
+        again = (_step(self.id_column, self.seed, self.steps) <= F.col("mix_last")) | F.col("mix_row").isNotNull()
+        return (rows.join(self.sources, F.col(self.source_column).eqNullSafe(F.col("mix_source")))
+                .join(self.drawn, F.col(self.id_column) == F.col("mix_row"), "left")
+                .withColumn("mix_copies", F.col("mix_whole") + again.cast("int")))
+
+    def report(self) -> DataFrame:
+        """One row per input row: id, source, size in words, source_size, target and copies."""
+        return self.add_copies(self.rows).select(
+            self.id_column, self.source_column, F.col("mix_words").alias("size"),
+            F.col("mix_size").alias("source_size"), F.col("mix_target").alias("target"),
+            F.col("mix_copies").alias("copies"))
+
+    def repeat(self, docs: DataFrame) -> DataFrame:
+        """The mix itself: ``docs`` with every row as often as planned, none for 0 copies."""
+        repeats = F.sequence(F.lit(1), F.col("mix_copies"))
+        return (self.add_copies(docs).filter("mix_copies > 0").withColumn("mix_copy", F.explode(repeats))
+                .select(docs.columns))
 
 
 def cycling_weights(weights=(5, 2, 1)) -> Column:
@@ -105,6 +129,6 @@ def cycling_weights(weights=(5, 2, 1)) -> Column:
 def mix_documents(spark, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, repeats counted."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    mixed = mix_sources(docs, cycling_weights())
+    mixed = Mix(docs, cycling_weights()).report()
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).cast("long").alias("taken"), "source", "copies")

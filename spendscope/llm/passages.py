@@ -252,17 +252,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
                     F.col("best.matched").alias("matched_words")))
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
-            data, offsets = text_buffers(pa.array([text.as_py()]))
-            starts, ends = word_bounds(data, offsets)
-            keep = np.ones(len(data), dtype=bool)
-            for span in spans:
-                keep[starts[span["start_word"]]:ends[span["stop_word"] - 1]] = False
-            texts.append(data[keep].tobytes().decode("utf-8").strip())
-        yield pa.record_batch({"id": batch.column("id"), "left": pa.array(texts, pa.string())})
+def _without(text: str, spans: list[dict]) -> str:
+    data, offsets = text_buffers(pa.array([text]))
+    starts, ends = word_bounds(data, offsets)
+    keep = np.ones(len(data), dtype=bool)
+    for span in spans:
+        keep[starts[span["start_word"]]:ends[span["stop_word"] - 1]] = False
+    return data[keep].tobytes().decode("utf-8").strip()
 
 
 def drop_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id",
@@ -271,14 +267,22 @@ def drop_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id
 
     Rows without passages, null texts among them, stay as they are, and so do all other columns.
     """
-    spans = materialize(passages.groupBy(F.col(id_column).alias("id")).agg(
-        F.collect_list(F.struct("start_word", "stop_word")).alias("spans")), "spans")
-    shorter = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-               .join(spans, "id").mapInArrow(_without, "id long, left string"))
-    shorter = materialize(shorter, "shortened").select(F.col("id").alias("__cut_id"), F.col("left").alias("__left"))
-    joined = docs.join(shorter, F.col(id_column) == F.col("__cut_id"), "left").filter(
-        F.col("__left").isNull() | (F.col("__left") != ""))
-    return joined.withColumn(text_column, F.coalesce("__left", text_column)).select(docs.columns)
+    spans = materialize(passages.groupBy(F.col(id_column).alias("cut_id")).agg(
+        F.collect_list(F.struct("start_word", "stop_word")).alias("cut_spans")), "spans")
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("cut_spans").to_pylist()
+            texts = [text.as_py() if spans is None else _without(text.as_py(), spans)
+                     for text, spans in zip(batch.column(text_column), found)]
+            stays = [spans is None or text != "" for text, spans in zip(texts, found)]
+            left = pa.record_batch([pa.array(texts, pa.string()) if name == text_column else batch.column(name)
+                                    for name in names], names=names)
+            yield left.filter(pa.array(stays, pa.bool_()))
+
+    return docs.join(spans, F.col(id_column) == F.col("cut_id"), "left").select(*names, "cut_spans").mapInArrow(
+        cut, docs.schema)
 
 
 def find_passages(spark, data_dir: str) -> DataFrame:

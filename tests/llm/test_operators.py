@@ -86,7 +86,8 @@ def test_water_filling_clamps_and_redistributes(spark):
 
 
 def test_mix_meets_targets_and_repeats_itself(docs, rows):
-    found = mixing.mix_sources(docs, mixing.cycling_weights(), seed=4).collect()
+    mix = mixing.Mix(docs, mixing.cycling_weights(), seed=4)
+    found = mix.report().collect()
     assert sorted(r.doc_id for r in found) == [r[0] for r in rows]
     assert {r.copies for r in found} <= {0, 1, 2, 3}
     totals = {}
@@ -98,7 +99,10 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows):
         # What is missing is too little for any document that was not repeated once more.
         spare = [r["size"] for r in found if r.source == source and r["size"] and r.copies == target // size]
         assert target <= 3 * size + 1e-6 and -1e-6 <= target - taken < min(spare, default=1)
-    assert sorted(found) == sorted(mixing.mix_sources(docs.repartition(5), mixing.cycling_weights(), seed=4).collect())
+    repeated = Counter(r.doc_id for r in mix.repeat(docs).collect())
+    assert repeated == {r.doc_id: r.copies for r in found if r.copies}
+    again = mixing.Mix(docs.repartition(5), mixing.cycling_weights(), seed=4).report()
+    assert {r.doc_id: r for r in found} == {r.doc_id: r for r in again.collect()}
 
 
 def plain_fingerprint(text, width=4):
@@ -295,6 +299,6 @@ def test_passages_are_found_with_edits_and_cut(spark):
 @pytest.mark.parametrize("operator", [
     shards.assign_shards, simhash.near_groups, licenses.scan_licenses, pseudo_likelihood.score_texts,
     merkle.compare_edits, passages.repeated_passages,
-    lambda docs: mixing.mix_sources(docs, mixing.cycling_weights())])
+    lambda docs: mixing.Mix(docs, mixing.cycling_weights()).report()])
 def test_empty_tables_give_no_rows(empty, operator):
     assert operator(empty).isEmpty()
