@@ -192,7 +192,13 @@ def with_parsed_geometry(df, wkt_col: str, geometry: str = "geometry", valid: st
     """
     step = evaluate_once(df, _wj=wkt_json(F.col(wkt_col)))
     step = evaluate_once(step, _pg=parse_json_geometry(F.col("_wj")))
-    step = evaluate_once(step, **{valid: geometry_ok(F.col("_pg"))})
+    # JSON parsing stops at the first complete value, so text after it has to be ruled out: brackets
+    # must pair up, every vertex in the text must have been read, and a POLYGON is one part.
+    brackets = [F.length(F.translate("_wj", other, "")) for other in ("[", "]")]
+    whole = ((brackets[0] == brackets[1])
+             & (F.regexp_count("_wj", F.lit(rf"\[{_NUM},{_NUM}\]")) == F.size(F.flatten(F.flatten("_pg"))))
+             & (F.col(wkt_col).rlike(r"(?i)^\s*MULTI") | (F.size("_pg") == 1)))
+    step = evaluate_once(step, **{valid: F.coalesce(whole, F.lit(False)) & geometry_ok(F.col("_pg"))})
     step = step.withColumn(geometry, F.when(F.col(valid), F.col("_pg")))
     return step.select(*df.columns, geometry, valid)
 

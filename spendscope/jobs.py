@@ -20,7 +20,7 @@ from spendscope.plans import ledger as L
 from spendscope.plans import matching as M
 from spendscope.plans import trend as T
 from spendscope.session import materialize, new_output_dir, write_and_reload
-from spendscope.sources.tables import AREA_COLUMNS, BOUNDARY_COLUMNS, LEDGER_COLUMNS, read_table
+from spendscope.sources.tables import AREA_COLUMNS, BOUNDARY_COLUMNS, LEDGER_COLUMNS, read_table, table_path
 
 log = logging.getLogger("spendscope")
 
@@ -35,8 +35,13 @@ def parsed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.parse_ledger(raw_ledger(spark, data_dir))
 
 
-def rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.district_rollup(parsed_ledger(spark, data_dir))
+def typed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed ledger as a written table, for jobs that read it several times."""
+    return materialize(parsed_ledger(spark, data_dir), "typed_ledger")
+
+
+def rollup(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return L.district_rollup(ledger or parsed_ledger(spark, data_dir))
 
 
 # Ledger
@@ -127,8 +132,8 @@ def boundary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.boundary_union(current, retired)
 
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.district_catalog(boundary_rows(spark, data_dir), rollup(spark, data_dir))
+def catalog(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return B.district_catalog(boundary_rows(spark, data_dir), rollup(spark, data_dir, ledger))
 
 
 def boundary_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +161,6 @@ def district_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog as a table, log how many boundaries did not parse, and return it."""
     written = write_and_reload(catalog(spark, data_dir), new_output_dir(spark, "district_catalog"))
     invalid = B.invalid_geometry_count(written)
-    spark.sparkContext.setJobDescription(f"district_catalog: {invalid} invalid geometries")
     log.info("district catalog: %d invalid geometries", invalid)
     return written
 
@@ -243,7 +247,7 @@ def area_income_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 # Matching and analyses
 
 
-def matched(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """The matched table with quintiles, computed once and persisted for the analyses.
 
     The point-in-polygon join reads the catalog and the area table several times
@@ -252,7 +256,7 @@ def matched(spark: SparkSession, data_dir: str) -> DataFrame:
     released once that table is on shared storage; the ledger under the catalog is
     scanned once.
     """
-    cat = catalog(spark, data_dir).persist()
+    cat = catalog(spark, data_dir, ledger).persist()
     areas = area_income_rows(spark, data_dir).persist()
     try:
         pairs = materialize(M.matched_districts(cat, areas), "matched_pairs")
@@ -268,21 +272,20 @@ def centroid_area_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the matched table (failing if quintile edges repeat) and return it."""
-    table = matched(spark, data_dir).select(*M.DISTRICT_INCOME_COLUMNS)
-    return write_and_reload(table, new_output_dir(spark, "district_income"))
+    return matched(spark, data_dir).select(*M.DISTRICT_INCOME_COLUMNS)
 
 
 def income_quantiles(spark: SparkSession, data_dir: str, probs=N.QUINTILE_PROBS) -> DataFrame:
     return N.income_quantiles(matched(spark, data_dir), probs)
 
 
-def income_quintile_bins(spark: SparkSession, data_dir: str, quantiles: int = 5) -> DataFrame:
-    return N.income_bins(matched(spark, data_dir), quantiles)
+def income_quintile_bins(spark: SparkSession, data_dir: str, q: int = 5) -> DataFrame:
+    return N.income_bins(matched(spark, data_dir), q)
 
 
-def income_tail_districts(spark: SparkSession, data_dir: str, prob: float = 2 / 3,
+def income_tail_districts(spark: SparkSession, data_dir: str, q: float = 2 / 3,
                           side: str = "upper") -> DataFrame:
-    return N.income_tail(matched(spark, data_dir), prob, side)
+    return N.income_tail(matched(spark, data_dir), q, side)
 
 
 def analysis_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,12 +335,13 @@ def ratio_fitted_line(spark: SparkSession, data_dir: str, limit: float = 10.0, p
 # Trend
 
 
-def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.income_lookup(matched(spark, data_dir))
+def lookup(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return T.income_lookup(matched(spark, data_dir, ledger))
 
 
 def trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.tier_trend(parsed_ledger(spark, data_dir), lookup(spark, data_dir))
+    ledger = typed_ledger(spark, data_dir)
+    return T.tier_trend(ledger, lookup(spark, data_dir, ledger))
 
 
 def ledger_income_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,19 +365,21 @@ def gap_growth(spark: SparkSession, data_dir: str, start: int | None = None, end
 
 
 def spending_income_fit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.fit_by_year(parsed_ledger(spark, data_dir), lookup(spark, data_dir))
+    ledger = typed_ledger(spark, data_dir)
+    return T.fit_by_year(ledger, lookup(spark, data_dir, ledger))
 
 
 # Layers and rankings
 
 
 def annual_spending_layer(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    return Y.annual_spending_layer(catalog(spark, data_dir), parsed_ledger(spark, data_dir), year)
+    ledger = typed_ledger(spark, data_dir)
+    return Y.annual_spending_layer(catalog(spark, data_dir, ledger), ledger, year)
 
 
 def spending_winsorize(spark: SparkSession, data_dir: str, year: int | None = None,
-                       prob: float = 0.99) -> DataFrame:
-    return Y.winsorize_year(parsed_ledger(spark, data_dir), year, prob)
+                       q: float = 0.99) -> DataFrame:
+    return Y.winsorize_year(typed_ledger(spark, data_dir), year, q)
 
 
 def ratio_robust_clip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +392,8 @@ def equal_width_ranges(spark: SparkSession, data_dir: str, year: int | None = No
 
 def metric_layer_rows(spark: SparkSession, data_dir: str, year: int | None = None,
                       metric: str = "spending") -> DataFrame:
-    return Y.metric_layer(catalog(spark, data_dir), parsed_ledger(spark, data_dir), matched(spark, data_dir),
+    ledger = typed_ledger(spark, data_dir)
+    return Y.metric_layer(catalog(spark, data_dir, ledger), ledger, matched(spark, data_dir, ledger),
                           area_income_rows(spark, data_dir), year, metric)
 
 
@@ -416,7 +423,7 @@ def ledger_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     from spendscope.streaming.ledger_stream import stream_rollup_once
     schema = read_table(spark, data_dir, "tif_ledger").schema
     root = new_output_dir(spark, "ledger_stream_rollup")
-    return stream_rollup_once(spark, data_dir, root, schema, path_glob="tif_ledger.parquet")
+    return stream_rollup_once(spark, table_path(data_dir, "tif_ledger"), root, schema)
 
 
 # Reports

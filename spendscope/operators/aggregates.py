@@ -7,7 +7,9 @@ winner, so no group is ever sorted or collected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +23,17 @@ def order_key(order):
     return F.struct(F.col(first).isNull(), F.coalesce(F.col(first), F.lit(0)), *[F.col(c) for c in rest])
 
 
+def recency(period, tie) -> Column:
+    """A period and a long that breaks ties as one number, with a null period after all others.
+
+    Unlike a struct, a decimal fits the fixed-width buffers of hash aggregation, so
+    ``max_by`` over it never sorts the rows.
+    """
+    digits = lambda c, low: F.col(c).cast("decimal(20,0)") + F.lit(Decimal(low))
+    scaled = F.coalesce(digits(period, 1 << 31), F.lit(Decimal(1 << 33))) * F.lit(Decimal(10 ** 16))
+    return (scaled.cast("decimal(32,0)") * F.lit(Decimal(10000)) + digits(tie, 1 << 63)).cast("decimal(38,0)")
+
+
 def group_sum(df: DataFrame, keys, value, alias: str = "total") -> DataFrame:
     """Total per group; a group whose values are all null sums to 0."""
     return df.groupBy(*keys).agg(F.coalesce(F.sum(value), F.lit(0)).alias(alias))
@@ -30,9 +43,10 @@ def latest_non_null(df: DataFrame, keys, value: str, order, value_alias: str | N
                     order_alias: str | None = None) -> DataFrame:
     """Per group, the last non-null ``value`` by ``order``, and that row's period.
 
-    Groups whose values are all null are left out.
+    ``order`` names a whole-numbered period and a long that breaks ties. Groups whose values
+    are all null are left out.
     """
-    key = order_key(order)
+    key = recency(*order)
     aggs = [F.max_by(F.col(value), key).alias(value_alias or value)]
     if order_alias:
         aggs.append(F.max_by(F.col(order[0]), key).alias(order_alias))

@@ -1,16 +1,14 @@
 """Exact quantiles, quantile bins and right-closed cuts.
 
 Quantiles are linearly interpolated at position ``p(n-1)`` over the sorted values,
-as in the usual "linear" definition. Values are first reduced to a frequency
-table; when its size is checked to fit one task, Spark's ``percentile`` runs on it.
-Otherwise quantiles are found by distributed selection, so no task ever holds all
-values of a group:
+as in the usual "linear" definition. They are found by distributed selection, so no
+task ever holds all values of a group:
 
 1. Values are reduced to a frequency table (one row per distinct value, built with
    partial aggregation), so a value repeated many times is one row.
 2. Mergeable approximate quantile sketches cut each group's distinct values into
-   about ``buckets`` ranges of similar size; each range's row count is summed, and
-   a running total over the ranges (at most ``buckets`` rows per group) gives the
+   ranges of about ``RANGE_VALUES`` values; each range's row count is summed, and
+   a running total over the ranges gives the
    rank span each range covers.
 3. Only the ranges holding a wanted rank are kept. Their values are sorted within
    their range, each value's rank span follows from a running total of counts, and
@@ -24,6 +22,7 @@ into the next bin. Otherwise it interpolates between the two neighbouring ranks.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,55 +31,33 @@ from pyspark.sql import functions as F
 from spendscope.session import shared_dir
 
 
+RANGE_VALUES = 100_000
+
+
 def _fractions(probs):
-    return [Fraction(p).limit_denominator(10_000) for p in probs]
+    """Each probability as a fraction: a simple one if it stands for the same float, else its decimal text."""
+    simple = [Fraction(p).limit_denominator(10_000) for p in probs]
+    return [f if float(f) == float(p) else Fraction(repr(float(p))) for f, p in zip(simple, probs)]
 
 
 def _rank_floor(f: Fraction):
     """``floor(f * (n - 1))`` in exact integer arithmetic, and whether it is exact."""
-    scaled = (F.col("n") - 1) * F.lit(f.numerator)
-    rem = scaled % F.lit(f.denominator)
-    return ((scaled - rem) / F.lit(f.denominator)).cast("bigint"), rem == 0
-
-
-def _percentile_on_frequencies(freq: DataFrame, probs, fracs, by, out: str) -> DataFrame:
-    """Quantiles of a frequency table small enough for one task, by Spark's ``percentile``.
-
-    Where ``p(n-1)`` is integral the result is snapped to the nearest data value,
-    which is the value at that rank.
-    """
-    plits = F.array(*[F.lit(float(p)) for p in probs])
-    stats = [F.percentile(F.col("_v"), plits, F.col("_w")).alias("_q"), F.sum("_w").alias("n")]
-    nearest = [F.min_by("_v", F.abs(F.col("_v") - F.col("_q")[i])).alias(f"_s{i}") for i in range(len(probs))]
-    if by:
-        raw = freq.groupBy(*by).agg(*stats)
-        snaps = freq.join(raw.select(*by, "_q"), by).groupBy(*by).agg(*nearest)
-        both = raw.join(snaps, by)
-    else:
-        scalar = freq.agg(F.struct(*stats).alias("_st")).scalar()
-        bound = freq.withColumn("_st", scalar).select("_v", F.col("_st._q").alias("_q"), F.col("_st.n").alias("n"))
-        both = bound.agg(F.first("_q").alias("_q"), F.first("n").alias("n"), *nearest)
-        both = both.where(F.col("n").isNotNull())
-    edges = [F.when(_rank_floor(f)[1], F.col(f"_s{i}")).otherwise(F.col("_q")[i]) for i, f in enumerate(fracs)]
-    return both.select(*by, F.array(*edges).alias(out), F.col("n").cast("bigint").alias("n"))
+    whole = lambda x: F.lit(Decimal(x)).cast("decimal(18,0)")
+    scaled = (F.col("n") - 1).cast("decimal(19,0)") * whole(f.numerator)
+    rem = scaled % whole(f.denominator)
+    return ((scaled - rem) / whole(f.denominator)).cast("bigint"), rem == 0
 
 
 def exact_quantiles(df: DataFrame, col: str, probs, by=(), out: str = "q",
-                    weight: str | None = None, buckets: int = 1000,
-                    accuracy: int = 10_000, single_task_limit: int = 1_000_000) -> DataFrame:
+                    weight: str | None = None, buckets: int | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``col`` (nulls ignored), one row per group of ``by``.
 
     Returns the ``by`` columns, ``out`` (an array aligned with ``probs``) and ``n``
     (the number of non-null values). With ``weight``, each row counts that many
     times. Groups without values are absent, so without ``by`` the result is a
-    single row, or none when there are no values. ``buckets`` and ``accuracy``
-    size the ranges used for the selection; they change how work is split, never
-    the result.
-
-    When the frequency table holds at most ``single_task_limit`` distinct values,
-    its size is known to fit one task, and Spark's exact ``percentile`` runs on it
-    directly, with counts as frequencies; beyond that the distributed selection
-    runs. Both give the same numbers.
+    single row, or none when there are no values. ``buckets`` is the number of ranges
+    used for the selection and by default follows the number of distinct values; it
+    changes how work is split, never the result.
     """
     by = list(by)
     fracs = _fractions(probs)
@@ -93,13 +70,12 @@ def exact_quantiles(df: DataFrame, col: str, probs, by=(), out: str = "q",
     # in the shared folder computes it, and everything upstream, once.
     shared_dir(df.sparkSession)
     freq = freq.checkpoint(eager=True)
-    if freq.count() <= single_task_limit:
-        return _percentile_on_frequencies(freq, probs, fracs, by, out)
+    buckets = buckets or 2 + freq.count() // RANGE_VALUES
 
     # Range bounds and the value count of every group.
     splits = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
     sketch = (freq.groupBy(*by)
-              .agg(F.percentile_approx("_v", splits, accuracy).alias("_b"), F.sum("_w").alias("n"))
+              .agg(F.percentile_approx("_v", splits, max(10_000, 10 * buckets)).alias("_b"), F.sum("_w").alias("n"))
               .where(F.col("n") > 0))
     if by:
         tagged = freq.join(sketch.select(*by, "_b"), by)
@@ -208,15 +184,19 @@ def quantile_bins(df: DataFrame, col: str, q: int = 5, out: str = "bin") -> Data
 
 
 def approx_quantiles(df: DataFrame, col: str, probs, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles for very large inputs, one row per probability.
+    """Approximate quantiles for very large inputs, one row per probability: the value at the rank
+    nearest to ``p(n-1)``.
 
     ``percentile_approx`` keeps a mergeable summary per task, so memory stays
     bounded however many rows there are; its rank error is at most ``n / accuracy``.
     The first and last probabilities, when 0 and 1, are the exact minimum and maximum.
     """
     v = F.col(col).cast("double")
+    n = df.where(F.col(col).isNotNull()).count()
+    # The summary looks up rank ceil(share * n), counted from 1.
+    shares = [min(1.0, (round(p * (n - 1)) + 0.5) / n) if n else 0.0 for p in probs]
     agg = df.where(F.col(col).isNotNull()).agg(
-        F.percentile_approx(v, F.array(*[F.lit(float(p)) for p in probs]), accuracy).alias("a"),
+        F.percentile_approx(v, F.array(*[F.lit(share) for share in shares]), accuracy).alias("a"),
         F.min(v).alias("lo"), F.max(v).alias("hi"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("a").alias("value"))
     rows = agg.select("lo", "hi", F.inline(pairs))

@@ -109,7 +109,7 @@ def income_ranges(area_inc: DataFrame, q: int = 5) -> DataFrame:
     lo, hi = F.col("e.lo"), F.col("e.hi")
 
     def k(v):
-        return F.format_number(F.rint(v / 1000.0), 0).substr(0, 100)
+        return F.format_number(F.rint(v / 1000.0), 0)
 
     label = F.concat(F.lit("$"), F.regexp_replace(k(lo), ",", ""), F.lit("k - $"),
                      F.regexp_replace(k(hi), ",", ""), F.lit("k"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.numeric import round_half_even, safe_ratio, scale_units
 from spendscope.functions.text import (MONEY_TYPE, format_money, normalize_id,
                                        parse_currency, parse_year)
-from spendscope.operators.aggregates import latest_non_null
+from spendscope.operators.aggregates import latest_non_null, recency
 from spendscope.plans import sqlparts as q
 from spendscope.sources.tables import LEDGER_COLUMNS, require_columns
 
@@ -78,7 +78,7 @@ def report_years(ledger: DataFrame) -> DataFrame:
     """Distinct non-null report years, flagging the latest as the default selection."""
     years = ledger.where(F.col("year").isNotNull()).select("year").distinct()
     latest = ledger.agg(F.max("year")).scalar()
-    return years.select("year", (F.col("year") == latest).alias("is_latest"))
+    return years.select("year", (F.col("year") == latest).alias("is_latest")).orderBy("year")
 
 
 def latest_year(ledger: DataFrame):
@@ -131,7 +131,7 @@ def district_rollup(ledger: DataFrame) -> DataFrame:
     ledger is scanned and shuffled once.
     """
     inc = F.col("increment_cum")
-    order = F.struct(F.col("year").isNull(), F.coalesce(F.col("year"), F.lit(0)), F.col("row_id"))
+    order = recency(*ROW_ORDER)
     rolled = (ledger.where(F.col("district_id").isNotNull())
               .groupBy("district_id")
               .agg(money_sum("expenditure").alias("cumulative_expenditure"),
@@ -181,10 +181,11 @@ def late_filings(ledger: DataFrame, lag_days: int = 365) -> DataFrame:
     """Reports filed later than ``lag_days`` after the last instant of their report year.
 
     The limit is December 31, 23:59:59.999999 of the year plus the lag;
-    ``days_late`` counts whole days past it, rounded down.
+    ``days_late`` counts whole days past it, rounded down. A year beyond the calendar's
+    range, as a typing error can make, has no limit to be late for.
     """
-    year_end = (F.make_timestamp_ntz(F.col("year") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-                - F.expr("INTERVAL 1 MICROSECOND"))
+    next_year = F.make_timestamp_ntz(F.col("year") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    year_end = F.when(F.col("year").between(1, 9998), next_year) - F.expr("INTERVAL 1 MICROSECOND")
     limit = year_end + F.make_dt_interval(F.lit(int(lag_days)))
     late_us = F.timestamp_diff("MICROSECOND", limit, F.col("filed_at").cast("timestamp_ntz"))
     return (ledger.where(F.col("year").isNotNull() & F.col("filed_at").isNotNull() & (late_us > 0))

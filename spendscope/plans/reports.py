@@ -20,7 +20,7 @@ from spendscope.plans import layers as Y
 from spendscope.plans import ledger as L
 from spendscope.plans import matching as M
 from spendscope.plans import trend as T
-from spendscope.session import write_and_reload
+from spendscope.session import materialize, write_and_reload
 
 MANIFEST_SCHEMA = "section string, path string, n_rows bigint"
 
@@ -55,7 +55,9 @@ def equity_report(spark: SparkSession, root: str, ledger: DataFrame, union: Data
                   brackets: DataFrame) -> DataFrame:
     """Rollup, catalog, area income, matching, quintile tables, both fits, fitted lines and tier trend."""
     w = ReportWriter(spark, root)
-    _, _, area_inc, di = _shared_inputs(w, ledger, union, areas, brackets)
+    ledger = materialize(ledger, "typed_ledger")
+    _, catalog, area_inc, di = _shared_inputs(w, ledger, union, areas, brackets)
+    w.write("annual_spending_layer", Y.annual_spending_layer(catalog, ledger))
     w.write("quintile_describe", N.quintile_describe(di))
     w.write("spending_by_quintile", N.spending_by_quintile(di, area_inc))
     w.write("spending_box_outliers", N.spending_outliers(di))
@@ -75,7 +77,9 @@ def dashboard_year_refresh(spark: SparkSession, root: str, ledger: DataFrame, un
                            brackets: DataFrame, year=None, metric: str = "spending") -> DataFrame:
     """For one year and map metric: the map layer, legend classes, top ten and headline gaps."""
     w = ReportWriter(spark, root)
+    ledger = materialize(ledger, "typed_ledger")
     _, catalog, area_inc, di = _shared_inputs(w, ledger, union, areas, brackets)
+    w.write("ratio_vs_income", N.ratio_vs_income(di))
     layer = w.write("map_layer", Y.metric_layer(catalog, ledger, di, area_inc, year, metric))
     w.write("legend_classes", Y.metric_classes(spark, layer, area_inc, metric))
     w.write("top_districts", Y.top_districts(ledger, union, year))

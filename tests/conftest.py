@@ -1,19 +1,15 @@
 import os
-import tempfile
 
 import pytest
 
-from spendscope.session import build_session
+from spendscope.session import build_session, shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="spendscope-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="spendscope-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    shared_dir(session)
     yield session
 
 
