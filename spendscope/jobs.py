@@ -11,10 +11,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendscope.plans import analyses as N
 from spendscope.plans import areas as A
 from spendscope.plans import boundaries as B
+from spendscope.plans import findings as K
 from spendscope.plans import layers as Y
 from spendscope.plans import ledger as L
 from spendscope.plans import matching as M
@@ -55,7 +57,8 @@ def ledger_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = L.parse_ledger(raw.select(*LEDGER_COLUMNS))
     write_and_reload(L.quarantine_rows(raw), new_output_dir(spark, "ledger_quarantine"))
     path = new_output_dir(spark, "ledger_clean")
-    written = write_and_reload(typed, path, partition_by=["year"])
+    # One group of files per year instead of one file per task and year; a large year is split.
+    written = write_and_reload(typed.hint("rebalance", F.col("year")), path, partition_by=["year"])
     return written.select("row_id", "district_id", "year", "expenditure", "increment_cum",
                           "revenue", "filed_at", "bad")
 
@@ -123,6 +126,17 @@ def ledger_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.duplicate_groups(raw)
 
 
+def repeat_spending_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.repeat_impact(read_table(spark, data_dir, "tif_ledger"))
+
+
+def ledger_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger with proposed ids filled in, and return the rows that lacked a usable id."""
+    repaired = materialize(L.repair_ids(read_table(spark, data_dir, "tif_ledger"), boundary_rows(spark, data_dir)),
+                           "ledger_repaired")
+    return repaired.where("needs_id").select("record_id", "district_id", "n_candidates", "proposed_id")
+
+
 # Boundaries
 
 
@@ -416,6 +430,51 @@ def approx_spending_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Y.approx_spending_quantiles(parsed_ledger(spark, data_dir))
 
 
+# Findings
+
+def _district_areas(spark: SparkSession, data_dir: str):
+    """Rollup, catalog, area income, and each centroid's areas, every one written once."""
+    rolled = materialize(rollup(spark, data_dir), "district_rollup")
+    cat = materialize(B.district_catalog(boundary_rows(spark, data_dir), rolled), "catalog")
+    areas = materialize(area_income_rows(spark, data_dir), "area_income")
+    return rolled, cat, areas, materialize(M.centroid_area_join(cat, areas), "centroid_areas")
+
+
+def unmatched_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    rolled, cat, areas, placed = _district_areas(spark, data_dir)
+    return K.unmatched_districts(rolled, cat, placed, areas)
+
+
+def area_equity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    rolled, _, areas, placed = _district_areas(spark, data_dir)
+    return K.area_profile(areas, raw_brackets(spark, data_dir), placed, rolled)
+
+
+def increment_controlled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = typed_ledger(spark, data_dir)
+    return K.increment_controlled_fit(matched(spark, data_dir, ledger), rollup(spark, data_dir, ledger))
+
+
+def spending_vs_income_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each area's income growth as a table and fit spending on it."""
+    growth = materialize(K.income_growth(raw_brackets(spark, data_dir)), "income_growth")
+    return K.spending_vs_growth(matched(spark, data_dir), growth)
+
+
+def metric_scalings(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    ledger = typed_ledger(spark, data_dir)
+    return K.metric_scalings(materialize(catalog(spark, data_dir, ledger), "catalog"), ledger,
+                             matched(spark, data_dir, ledger), area_income_rows(spark, data_dir), year)
+
+
+def key_findings(spark: SparkSession, data_dir: str, start: int = 2017, end: int = 2024) -> DataFrame:
+    ledger = typed_ledger(spark, data_dir)
+    di = matched(spark, data_dir, ledger)
+    growth = materialize(T.gap_growth(T.tier_trend(ledger, T.income_lookup(di)), start, end), "gap_growth")
+    return K.key_findings(N.median_spending_gap(di), growth, materialize(N.spending_vs_income(di), "spending_fit"),
+                          materialize(N.ratio_vs_income(di), "ratio_fit"))
+
+
 # Streaming
 
 def ledger_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

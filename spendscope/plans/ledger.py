@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import round_half_even, safe_ratio, scale_units
-from spendscope.functions.text import (MONEY_TYPE, format_money, normalize_id,
-                                       parse_currency, parse_year)
+from spendscope.functions.text import (MONEY_TYPE, format_money, normalize_id, normalize_name,
+                                       parse_currency, parse_year, trim_unicode)
 from spendscope.operators.aggregates import latest_non_null, recency
 from spendscope.plans import sqlparts as q
 from spendscope.sources.tables import LEDGER_COLUMNS, require_columns
@@ -193,15 +193,22 @@ def late_filings(ledger: DataFrame, lag_days: int = 365) -> DataFrame:
                     F.floor(late_us / F.lit(86_400_000_000)).cast("int").alias("days_late")))
 
 
+def report_digest(raw: DataFrame) -> F.Column:
+    """SHA-256 over every column but record_id as stored; null and empty text differ.
+
+    Copies are grouped by it, so long texts never enter a shuffle.
+    """
+    stored = F.struct(*[F.col(c).cast("string").alias(c) for c in raw.columns if c != "record_id"])
+    return F.unhex(F.sha2(F.to_json(stored), 256))
+
+
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """Groups of two or more raw rows equal in every column but record_id.
 
-    Grouping treats nulls as equal. Counting distinct record ids is planned as a
-    two-level aggregation, so a group of copies holding a large share of rows is
-    still combined map-side.
+    Counting distinct record ids is planned as a two-level aggregation, so a group of
+    copies holding a large share of rows is still combined map-side.
     """
-    content = [c for c in raw.columns if c != "record_id"]
-    return (raw.groupBy(*content)
+    return (raw.select("record_id", report_digest(raw).alias("digest")).groupBy("digest")
             .agg(F.min("record_id").alias("first_record_id"),
                  F.count("*").alias("n_rows"),
                  F.countDistinct("record_id").alias("n_record_ids"))
@@ -209,6 +216,42 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
             .select("first_record_id", "n_rows", "n_record_ids"))
 
 
+def repeat_impact(raw: DataFrame) -> DataFrame:
+    """Per district: spending over all rows, spending with each report counted once, and the extra rows."""
+    reports = (raw.select(normalize_id("tif_number").alias("district_id"),
+                          parse_currency("total_expenditure").alias("expenditure"), report_digest(raw).alias("digest"))
+               .where(F.col("district_id").isNotNull())
+               .groupBy("district_id", "digest", "expenditure")
+               .agg(F.sum("expenditure").alias("all_copies"), F.count("*").alias("copies")))
+    return reports.groupBy("district_id").agg(
+        money_sum("all_copies").alias("total"), money_sum("expenditure").alias("total_once"),
+        F.sum(F.col("copies") - 1).alias("n_extra"))
+
+
+def repair_ids(raw: DataFrame, union: DataFrame) -> DataFrame:
+    """The raw ledger with missing or unknown district ids filled in where the name tells them.
+
+    A row whose id is missing or in no boundary file (``needs_id``) takes the id of the boundaries
+    with the same name, if they agree on one; an ambiguous name proposes nothing. Adds district_id,
+    needs_id, n_candidates and proposed_id.
+    """
+    def name_key(c):
+        key = trim_unicode(F.regexp_replace(normalize_name(c), " TIF$", ""))
+        return F.when(key != "", key)
+
+    bounds = union.where(F.col("district_id").isNotNull()).select("district_id", name_key("name").alias("name_key")).distinct()
+    known = bounds.select("district_id").distinct().withColumn("known", F.lit(True))
+    named = bounds.where(F.col("name_key").isNotNull()).groupBy("name_key").agg(
+        F.count("*").alias("n"), F.min("district_id").alias("only_id"))
+    rows = (raw.withColumn("district_id", normalize_id("tif_number")).withColumn("name_key", name_key("tif_name"))
+            .join(known, "district_id", "left").join(named, "name_key", "left")
+            .withColumn("needs_id", F.col("known").isNull())
+            .withColumn("n_candidates", F.coalesce("n", F.lit(0)).cast("bigint"))
+            .withColumn("proposed_id", F.when(F.col("needs_id") & (F.col("n") == 1), F.col("only_id"))))
+    return rows.select(*[F.coalesce("proposed_id", c).alias(c) if c == "tif_number" else c for c in raw.columns],
+                       "district_id", "needs_id", "n_candidates", "proposed_id")
+
+
 # Reference statements over the raw tables, used by the tests.
 
 LEDGER_CLEAN_SQL = f"""WITH {q.PARSED_LEDGER}
@@ -291,3 +334,29 @@ SELECT district_id,
        '$' || format('{{:.1f}}', CAST(cumulative_expenditure AS DOUBLE) / 1e6) || 'M' AS millions,
        '$' || format('{{:.0f}}', CAST(cumulative_expenditure AS DOUBLE) / 1e3) || 'k' AS thousands
 FROM rollup_ratio"""
+
+REPEAT_SPENDING_IMPACT_SQL = f"""WITH reports AS (
+  SELECT {q.norm_id('tif_number')} AS district_id, {q.money('total_expenditure')} AS expenditure, count(*) AS copies
+  FROM tif_ledger
+  GROUP BY tif_number, tif_name, report_year, total_expenditure, property_tax_increment_cumulative,
+           property_tax_revenue, filed_at, notes)
+SELECT district_id, CAST(coalesce(sum(expenditure * copies), 0) AS DECIMAL(18,2)) AS total,
+       CAST(coalesce(sum(expenditure), 0) AS DECIMAL(18,2)) AS total_once, CAST(sum(copies - 1) AS BIGINT) AS n_extra
+FROM reports WHERE district_id IS NOT NULL GROUP BY district_id"""
+
+
+def _name_key(name: str) -> str:
+    return f"nullif({q.trim(f"regexp_replace({q.norm_name(name)}, ' TIF$', '')")}, '')"
+
+
+LEDGER_ID_REPAIR_SQL = f"""WITH bounds AS (
+  SELECT {q.norm_id('ref')} AS district_id, {_name_key('name')} AS name_key
+  FROM (SELECT ref, name FROM district_bounds UNION ALL SELECT ref, name FROM district_bounds_retired)),
+ledger AS (
+  SELECT record_id, {q.norm_id('tif_number')} AS district_id, {_name_key('tif_name')} AS name_key FROM tif_ledger)
+SELECT record_id, district_id,
+       (SELECT count(DISTINCT b.district_id) FROM bounds b WHERE b.name_key = l.name_key) AS n_candidates,
+       (SELECT CASE WHEN count(DISTINCT b.district_id) = 1 THEN min(b.district_id) END
+        FROM bounds b WHERE b.name_key = l.name_key) AS proposed_id
+FROM ledger l
+WHERE district_id IS NULL OR district_id NOT IN (SELECT district_id FROM bounds WHERE district_id IS NOT NULL)"""

@@ -64,12 +64,12 @@ DISTRICT_INCOME_COLUMNS = ["district_id", "district_name", "cumulative_expenditu
 # Reference statements over the raw tables, used by the tests.
 
 
-_INSIDE = q.contains("a.geometry", "c.centroid.x", "c.centroid.y")
+INSIDE_SQL = q.contains("a.geometry", "c.centroid.x", "c.centroid.y")
 
 CENTROID_AREA_JOIN_SQL = f"""WITH {CENTROIDS_SQL}, {AREA_INCOME_ROWS_SQL},
 hits AS (
   SELECT c.district_id, c.centroid, a.area_id FROM centroids c JOIN area_income a
-    ON a.is_valid AND c.centroid IS NOT NULL AND {_INSIDE})
+    ON a.is_valid AND c.centroid IS NOT NULL AND {INSIDE_SQL})
 SELECT district_id, centroid, area_id FROM hits
 UNION ALL
 SELECT district_id, centroid, NULL FROM centroids c
@@ -80,7 +80,7 @@ matched AS (
   SELECT c.district_id, cat.district_name, cat.cumulative_expenditure, cat.ratio, c.centroid,
          a.area_id, a.area_name, a.income
   FROM centroids c JOIN catalog cat ON cat.district_id = c.district_id
-  JOIN area_income a ON a.is_valid AND c.centroid IS NOT NULL AND {_INSIDE}
+  JOIN area_income a ON a.is_valid AND c.centroid IS NOT NULL AND {INSIDE_SQL}
   WHERE a.income IS NOT NULL AND cat.cumulative_expenditure IS NOT NULL),
 {q.quantiles('iq', 'matched', 'income', q.QUINTILES)}, {q.edges_array('iq')},
 district_income AS (
