@@ -9,6 +9,7 @@ DataFrame. Jobs that publish tables write them under the session's shared folder
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from spendscope.plans import ledger as L
 from spendscope.plans import matching as M
 from spendscope.plans import trend as T
 from spendscope.session import materialize, new_output_dir, write_and_reload
-from spendscope.sources.tables import AREA_COLUMNS, BOUNDARY_COLUMNS, LEDGER_COLUMNS, read_table, table_path
+from spendscope.sources.tables import AREA_COLUMNS, BOUNDARY_COLUMNS, LEDGER_COLUMNS, TABLE_COLUMNS, column_profile, load_csv_inputs, read_table, table_path
 
 log = logging.getLogger("spendscope")
 
@@ -46,6 +47,14 @@ def rollup(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None)
     return L.district_rollup(ledger or parsed_ledger(spark, data_dir))
 
 
+def csv_intake(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the five inputs from headed CSV exports into typed tables; returns what arrived per column."""
+    data_dir = new_output_dir(spark, "inputs")
+    load_csv_inputs(spark, csv_dir, data_dir)
+    return reduce(DataFrame.unionByName, [
+        column_profile(spark.read.parquet(table_path(data_dir, name)), name) for name in TABLE_COLUMNS])
+
+
 # Ledger
 
 def ledger_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ Spark has no spatial index, and a bare containment predicate would plan as a
 nested loop over every point and polygon. This join uses two levels of
 equi-join keys instead:
 
-1. **Grid cells.** Each point gets the one cell it falls in and each polygon
-   every cell its bounding box touches; joining on the cell and testing the box
-   gives candidate (point, polygon) pairs. Only ids and boxes travel to the
-   cells, never vertex arrays.
+1. **Grid cells.** Polygons of similar size share a grid whose cells are about as
+   large as they are. Each polygon gets the few cells its bounding box touches, and
+   each point the one cell it falls in on every grid in use; joining on the cell and
+   testing the box gives candidate (point, polygon) pairs. Only ids and boxes travel
+   to the cells, never vertex arrays.
 2. **Edge strips.** Every polygon edge is a row, tagged with each horizontal
    strip its y-range touches. A candidate joins just the edges of its polygon in
    its own strip, which are the only edges a horizontal ray from the point can
@@ -23,26 +24,17 @@ crossed by the ray towards +x when ``(y1 > y) != (y2 > y)`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def grid_cell_size(boxes: DataFrame, max_cells_per_side: int = 32) -> float:
-    """Cell size from polygon boxes: the median box side, raised so no polygon
-    spans more than ``max_cells_per_side`` cells along an axis.
+def cell_size() -> Column:
+    """A polygon's own grid cell size: the power of two at or above its box's longer side.
 
-    One small aggregation returns a single number, which the join then uses as a
-    literal; a scalar subquery would instead re-evaluate the polygon input at every
-    place the size is referenced.
+    Any polygon then touches at most two cells along an axis, however large others are.
     """
-    w = F.col("x_max") - F.col("x_min")
-    h = F.col("y_max") - F.col("y_min")
-    row = boxes.agg(F.greatest(
-        F.percentile_approx(F.greatest(w, h), 0.5),
-        F.max(w) / F.lit(float(max_cells_per_side)),
-        F.max(h) / F.lit(float(max_cells_per_side)),
-        F.lit(1e-9)).alias("cell")).first()
-    return float(row.cell) if row is not None and row.cell is not None else 1.0
+    side = F.greatest(F.col("x_max") - F.col("x_min"), F.col("y_max") - F.col("y_min"), F.lit(1e-9))
+    return F.pow(F.lit(2.0), F.ceil(F.log2(side)).cast("double"))
 
 
 def polygon_edges(polygons: DataFrame, polygon_id="area_id", geometry_col: str = "geometry",
@@ -96,8 +88,7 @@ def polygon_centroids(df: DataFrame, key, geometry_col: str = "geometry", out: s
 
 def spatial_join_within(points: DataFrame, polygons: DataFrame, point_col: str = "centroid",
                         polygon_id: str = "area_id", geometry_col: str = "geometry",
-                        how: str = "left", cell=None, key=None, max_cells_per_side: int = 32,
-                        strips_per_cell: int = 16) -> DataFrame:
+                        how: str = "left", cell=None, key=None, strips_per_cell: int = 16) -> DataFrame:
     """Join each point to every polygon that strictly contains it.
 
     ``points`` needs ``point_col`` (``struct<x, y>``) and a unique ``key`` (default:
@@ -105,28 +96,33 @@ def spatial_join_within(points: DataFrame, polygons: DataFrame, point_col: str =
     the box columns ``x_min, y_min, x_max, y_max``. Polygon columns other than the
     geometry and box are carried to the result. With ``how='left'`` a point inside
     no polygon keeps one row with null polygon columns; ``how='inner'`` drops it.
+    ``cell`` sets one cell size for all polygons; it changes the work, never the result.
     """
     key = list(key) if key else [c for c in points.columns if c != point_col]
     box_cols = ["x_min", "y_min", "x_max", "y_max"]
-    boxes = polygons.select(polygon_id, *box_cols)
-    size = float(cell) if cell is not None else grid_cell_size(boxes, max_cells_per_side)
-    c = F.lit(size)
-    h = F.lit(size / float(strips_per_cell))
+    size = F.lit(float(cell)) if cell is not None else cell_size()
+    boxes = polygons.where(F.col("x_min").isNotNull()).select(polygon_id, *box_cols, size.alias("_cell"))
+    # Doubles have about 2,000 powers of two, and shapes use a few of them.
+    sizes = boxes.agg(F.sort_array(F.collect_set("_cell"))).first()[0]
+    c = F.col("_cell")
+    h = c / F.lit(float(strips_per_cell))
 
     poly_cells = (boxes.withColumn("_gx", F.explode(F.sequence(F.floor(F.col("x_min") / c),
                                                                 F.floor(F.col("x_max") / c))))
                   .withColumn("_gy", F.explode(F.sequence(F.floor(F.col("y_min") / c),
                                                           F.floor(F.col("y_max") / c)))))
     pts = (points.where(F.col(point_col).isNotNull())
-           .select(*key, F.col(point_col)["x"].alias("_px"), F.col(point_col)["y"].alias("_py")))
+           .select(*key, F.col(point_col)["x"].alias("_px"), F.col(point_col)["y"].alias("_py"),
+                   F.explode(F.lit(sizes).cast("array<double>")).alias("_cell")))
     point_cells = pts.select("*", F.floor(F.col("_px") / c).alias("_gx"), F.floor(F.col("_py") / c).alias("_gy"),
                              F.floor(F.col("_py") / h).alias("_strip"))
-    candidates = (point_cells.join(poly_cells, ["_gx", "_gy"])
+    candidates = (point_cells.join(poly_cells, ["_cell", "_gx", "_gy"])
                   .where((F.col("_px") >= F.col("x_min")) & (F.col("_px") <= F.col("x_max"))
                          & (F.col("_py") >= F.col("y_min")) & (F.col("_py") <= F.col("y_max")))
                   .select(*key, polygon_id, "_px", "_py", "_strip"))
 
-    edges = polygon_edges(polygons.select(polygon_id, geometry_col), polygon_id, geometry_col)
+    shapes = polygons.where(F.col("x_min").isNotNull()).select(polygon_id, geometry_col, size.alias("_cell"))
+    edges = polygon_edges(shapes, polygon_id, geometry_col, carry=["_cell"])
     lo_y, hi_y = F.least("y1", "y2"), F.greatest("y1", "y2")
     strips = edges.withColumn("_strip", F.explode(F.sequence(F.floor(lo_y / h), F.floor(hi_y / h))))
 

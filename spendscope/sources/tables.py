@@ -9,6 +9,7 @@ plan. Only the columns a job needs are selected, so Parquet scans read just thos
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ TABLE_COLUMNS = {
 }
 
 
+# Columns that aren't text, per input table.
+_BOUNDARY_TYPES = {"objectid": "bigint", "approval_date": "timestamp_ntz"}
+COLUMN_TYPES = {
+    "tif_ledger": {"record_id": "bigint", "filed_at": "timestamp_ntz"},
+    "district_bounds": _BOUNDARY_TYPES,
+    "district_bounds_retired": _BOUNDARY_TYPES,
+    "area_bounds": {"area_id": "bigint"},
+}
+
+# Stands for an unquoted empty field while a CSV is read; no export holds this text.
+_NO_TEXT = "\u0000no text\u0000"
+
+
 class MissingColumnsError(ValueError):
     """A raw input lacks columns a job needs."""
 
@@ -63,28 +77,54 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
-def trim_headers(df: DataFrame) -> DataFrame:
-    """Strip white space from every column name."""
-    return df.toDF(*[c.strip() for c in df.columns])
+def column_name(header: str) -> str:
+    """The jobs' name for a header: lower case, with ``_`` for blanks and signs (`` TIF Number `` is tif_number)."""
+    return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
 
 
-def csv_scan(spark: SparkSession, path: str, required=(), null_tokens=("", "NA", "N/A", "NaN", "nan", "NULL", "null")) -> DataFrame:
-    """Read a headed, quoted CSV with every column as a nullable string.
+def csv_scan(spark: SparkSession, path: str, required=(), types: dict[str, str] | None = None) -> DataFrame:
+    """Read a headed CSV file or folder of files; columns without an entry in ``types`` are text.
 
-    Fields may hold commas, doubled quotes and long WKT; ``multiLine`` lets quoted
-    fields span lines. Header names are trimmed, the required ones checked, and the
-    usual missing-value tokens turned into nulls.
+    Quoted fields may hold commas, doubled quotes, backslashes and line breaks. An unquoted empty
+    field is null and a quoted one is empty text; every other text stays as written. Headers become
+    the jobs' column names, and missing required columns fail. As a line break may lie inside a
+    field, one task reads a whole file: large exports should come in several.
     """
     df = (spark.read
-          .option("header", "true")
-          .option("quote", '"')
-          .option("escape", '"')
-          .option("multiLine", "true")
-          .option("inferSchema", "false")
-          .option("maxCharsPerColumn", "-1")
+          .option("header", "true").option("quote", '"').option("escape", '"').option("multiLine", "true")
+          .option("nullValue", _NO_TEXT).option("emptyValue", "")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .csv(path))
-    df = trim_headers(df)
+    df = df.toDF(*[column_name(c) for c in df.columns])
     require_columns(df, required, path)
-    tokens = list(null_tokens)
-    return df.select(*[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
-                       for c in df.columns])
+    return df.select(*[F.col(c).cast((types or {}).get(c, "string")).alias(c) for c in df.columns])
+
+
+def load_csv_inputs(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
+    """Write the five inputs from ``csv_dir/<table>.csv`` as typed tables into the new folder ``data_dir``.
+
+    Every job can then start from ``data_dir``.
+    """
+    for name, required in TABLE_COLUMNS.items():
+        loaded = csv_scan(spark, os.path.join(csv_dir, f"{name}.csv"), required, COLUMN_TYPES.get(name))
+        loaded.write.parquet(table_path(data_dir, name))
+
+
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``df``: rows, nulls, distinct values and the longest text.
+
+    Values are counted by SHA-256, so long texts are not shuffled and common values are combined early.
+    """
+    is_text = {f.name: f.dataType.simpleString() == "string" for f in df.schema}
+    cells = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.unhex(F.sha2(F.col(c).cast("string"), 256)).alias("digest"),
+        (F.char_length(c) if is_text[c] else F.lit(None)).cast("bigint").alias("length")) for c in df.columns])
+    values = (df.select(F.inline(cells)).groupBy("column_name", "digest")
+              .agg(F.count("*").alias("n"), F.max("length").alias("length")))
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("digest").isNull(), F.col("n"))).alias("n_missing"),
+        F.count("digest").alias("n_distinct"), F.max("length").alias("max_length"))
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return columns.join(found, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_missing", "n_distinct")], "max_length")
