@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from spendscope.llm.word_arrays import row_slices
 
 MARK = "▁"
-WORDS_HELD = 200_000
+WORDS_HELD = 500_000
 PAIRS_HELD = 500_000
 _MARKED = re.compile(r" *[^ \n\r\t]+| +|[\n\r\t]")
 
@@ -53,18 +53,21 @@ class PieceCoder:
                 self.bytes_of[i] = piece.replace(MARK, " ").encode()
         if len(self.byte_ids) < 256:
             raise ValueError("the model has no pieces for single bytes")
-        self.longest = max(map(len, self.ids))
         self.sizes = np.array([len(b) for b in self.bytes_of])
         self.starts = np.append(0, np.cumsum(self.sizes))
         self.flat = np.frombuffer(b"".join(self.bytes_of), np.uint8)
-        self.stable: dict[tuple[str, str], bool] = {}
+        # Every ending of a piece; those that are pieces hold which pieces they may follow.
+        self.endings: dict[str, dict[str, bool] | None] = {p[i:]: None for p in self.ids for i in range(len(p))}
+        self.endings.update((p, {}) for p in self.ids)
+        self.pairs = 0
         self._forget()
 
     def _forget(self) -> None:
         self.table: dict[str, int] = {}
         self.found, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        if len(self.stable) > PAIRS_HELD:
-            self.stable.clear()
+        if self.pairs > PAIRS_HELD:
+            self.endings.update((p, {}) for p in self.ids)
+            self.pairs = 0
 
     def merge(self, text: str) -> list[str]:
         """Join the neighbours that make the best-scored piece until none make one."""
@@ -78,13 +81,12 @@ class PieceCoder:
 
     def _follows(self, before: str, piece: str) -> bool:
         """Whether merging leaves the two pieces as they are (before: empty at the start)."""
-        answer = self.stable.get((before, piece))
-        if answer is None:
-            answer = self.stable[before, piece] = self.merge(before + piece) == ([before, piece] if before else [piece])
-        return answer
+        self.pairs += 1
+        return self.merge(before + piece) == ([before, piece] if before else [piece])
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Piece ids of each distinct word, in sorted order."""
+        endings, ids = self.endings, self.ids
         last, states = "", [""]
         for word in sorted(words):
             shared = 0
@@ -94,21 +96,31 @@ class PieceCoder:
                 shared += 1
             del states[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                # A character without a piece takes part in no merge. Its state is empty, so any piece may follow it.
+                state = ""
+                for start in range(end - 1, -1, -1):
                     piece = word[start:end]
-                    # A character without a piece takes part in no merge, so any piece may follow it.
-                    if piece in self.ids and self._follows(
-                            states[start] if states[start] in self.ids else "", piece):
-                        states.append(piece)
+                    answers = endings.get(piece, False)
+                    if answers is False:  # no longer piece ends here either
                         break
-                else:
-                    states.append(word[end - 1])
+                    if answers is not None:
+                        before = states[start]
+                        fits = answers.get(before)
+                        if fits is None:
+                            fits = answers[before] = self._follows(before, piece)
+                        if fits:
+                            state = piece
+                            break
+                states.append(state)
             found, end = [], len(word)
             while end:
                 piece = states[end]
-                found += [self.ids[piece]] if piece in self.ids else [
-                    self.byte_ids[b] for b in reversed(piece.encode("utf-8", "replace"))]
-                end -= len(piece)
+                if piece:
+                    found.append(ids[piece])
+                    end -= len(piece)
+                else:
+                    end -= 1
+                    found += [self.byte_ids[b] for b in reversed(word[end].encode("utf-8", "replace"))]
             yield word, found[::-1]
             last = word
 
