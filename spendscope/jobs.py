@@ -484,6 +484,12 @@ def key_findings(spark: SparkSession, data_dir: str, start: int = 2017, end: int
                           materialize(N.ratio_vs_income(di), "ratio_fit"))
 
 
+def area_spending_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the parsed boundaries once and share each district's spending among the areas it covers."""
+    areas = materialize(A.area_geometry(raw_areas(spark, data_dir)), "area_geometry")
+    return K.spending_allocation(materialize(catalog(spark, data_dir), "catalog"), areas)
+
+
 # Streaming
 
 def ledger_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,6 +510,16 @@ def equity_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                  raw_brackets(spark, data_dir))
 
 
+def report_figures(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Write every mark that the report's figures draw, one folder per figure; returns the table."""
+    from spendscope.plans import reports
+    ledger = typed_ledger(spark, data_dir)
+    layer = Y.annual_spending_layer(catalog(spark, data_dir, ledger), ledger, year)
+    di = matched(spark, data_dir, ledger)
+    marks = reports.figure_marks(layer, di, T.tier_trend(ledger, T.income_lookup(di)))
+    return write_and_reload(marks, new_output_dir(spark, "report_figures"), partition_by=["figure"]).select(marks.columns)
+
+
 def dashboard_year_refresh(spark: SparkSession, data_dir: str, year: int | None = None,
                            metric: str = "spending") -> DataFrame:
     """Rebuild the dashboard tables for a year and metric; returns the section manifest."""

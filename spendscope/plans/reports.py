@@ -10,9 +10,13 @@ manifest with one row per section.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendscope.functions.geometry import GEOMETRY_TYPE
+from spendscope.functions.numeric import scale_units
 from spendscope.plans import analyses as N
 from spendscope.plans import areas as A
 from spendscope.plans import boundaries as B
@@ -86,3 +90,29 @@ def dashboard_year_refresh(spark: SparkSession, root: str, ledger: DataFrame, un
     w.write("median_spending_gap", N.median_spending_gap(di))
     w.write("gap_growth", T.gap_growth(T.tier_trend(ledger, T.income_lookup(di))))
     return w.manifest()
+
+
+MARK_COLUMNS = {"series": "string", "district_id": "string", "area_id": "bigint", "position": "int", "x": "double",
+                "y": "double", "geometry": GEOMETRY_TYPE}
+
+
+def figure_marks(year_layer: DataFrame, di: DataFrame, trend: DataFrame, ratio_limit: float = 10.0) -> DataFrame:
+    """What the report's figures draw, one row per mark: map shapes, scatter points, fitted lines, trend points.
+
+    Incomes are in thousands and spending in millions. Columns that a figure has no use for are null.
+    """
+    def marks(figure: str, rows: DataFrame, **values) -> DataFrame:
+        return rows.select(F.lit(figure).alias("figure"), *[
+            values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in MARK_COLUMNS.items()])
+
+    c = F.col
+    spot = {"district_id": c("district_id"), "area_id": c("area_id"), "x": c("income") / 1000.0, "series": c("label")}
+    low_ratio = M.with_quintiles(di.where(c("ratio") < ratio_limit).select(*M.MATCHED_COLUMNS))
+    line = {"position": c("i"), "x": c("x"), "y": c("y")}
+    return reduce(DataFrame.unionByName, [
+        marks("map", year_layer, district_id=c("district_id"), geometry=c("geometry"), y=c("spend_m_capped")),
+        marks("spending", di, **spot, y=scale_units("cumulative_expenditure", 1e6)),
+        marks("ratio", low_ratio, **spot, y=c("ratio")),
+        marks("spending line", N.spending_line(di), **line),
+        marks("ratio line", N.ratio_line(di, ratio_limit), **line),
+        marks("trend", trend, series=c("tier_label"), position=c("year"), x=c("year"), y=scale_units("expenditure", 1e6))])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from spendscope.operators.spatial import spatial_join_within
-from spendscope.plans import findings
+from spendscope.plans import findings, reports
 
 
 def test_controlled_fit_matches_least_squares(spark):
@@ -70,3 +70,25 @@ def test_a_huge_polygon_leaves_small_ones_their_own_grid(spark):
     points = spark.range(20).selectExpr("id pid", "named_struct('x', id + 0.25D, 'y', 0.25D) pt")
     found = spatial_join_within(points, polygons, "pt", key=["pid"]).collect()
     assert {(r.pid, r.area_id) for r in found} == {(i, a) for i in range(20) for a in (0, i + 1)}
+
+
+def test_figure_marks(spark):
+    di = spark.createDataFrame(
+        [(f"T-{i}", f"d{i}", 1e6 * i, 20.0 if i == 5 else i / 10, None, i, f"A{i}", 1e4 * i, i // 2, f"Q{i // 2}")
+         for i in range(1, 12)],
+        "district_id string, district_name string, cumulative_expenditure double, ratio double, centroid struct<x: double, y: double>, "
+        "area_id long, area_name string, income double, quintile int, label string")
+    layer = spark.createDataFrame([("T-1", 2.5), ("T-2", None)], "district_id string, spend_m_capped double").selectExpr("*", "null geometry")
+    trend = spark.createDataFrame([(2020, "Low", 3e6)], "year int, tier_label string, expenditure double")
+    found = {}
+    for row in reports.figure_marks(layer, di, trend).collect():
+        found.setdefault(row.figure, []).append(row)
+    assert {name: len(rows) for name, rows in found.items()} == {
+        "map": 2, "spending": 11, "ratio": 10, "spending line": 200, "ratio line": 200, "trend": 1}
+    assert {(r.district_id, r.y) for r in found["map"]} == {("T-1", 2.5), ("T-2", None)}
+    assert all((r.x, r.y, r.series) == (10.0 * r.area_id, r.area_id, f"Q{r.area_id // 2}") for r in found["spending"])
+    # Quintiles are drawn anew over the ten rows left, two in each.
+    assert sorted(r.series for r in found["ratio"]) == sorted(["Q1", "Q2", "Q3", "Q4", "Q5"] * 2)
+    ends = sorted(found["spending line"], key=lambda r: r.position)
+    assert (ends[0].x, ends[0].y, ends[-1].x, ends[-1].y) == pytest.approx((10, 1, 110, 11))
+    assert found["trend"][0][1:7] == ("Low", None, None, 2020, 2020.0, 3.0)
