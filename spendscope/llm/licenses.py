@@ -1,18 +1,18 @@
 """License scans by conditional compression.
 
-A block of text that repeats a license notice compresses much better when the notice is
-given to the compressor as a dictionary. Every candidate block is compressed alone and
-with each template; templates are ranked by the bytes they save, and the best is confirmed
-by the words in which block and template differ.
+A stretch of text that repeats a license notice compresses much better when the notice is given
+to the compressor as a dictionary. Around every word that hints at a license, each template is
+aligned with as many words as it can span, whatever the text's lines. Stretches that differ from
+the template in few words are compressed alone and with it, and where stretches overlap, the
+template that saves the most bytes names the license.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -50,7 +50,7 @@ TEMPLATES = {
         "that the following conditions are met:"),
 }
 HINT = r"(?i)licen[sc]|copyright|permission is hereby|redistribut"
-_LINE_HINT = re.compile(HINT)
+_HINT = re.compile(HINT)
 _WORD = re.compile(r"\w+(?:[.\-/]\w+)*")
 
 
@@ -61,70 +61,95 @@ def _dictionaries(templates: dict[str, tuple[str, ...]]) -> list:
         for name, notices in templates.items() for notice in notices]
 
 
-def block_matcher(templates: dict[str, tuple[str, ...]], least_saved: float = 0.3, most_changed: float = 0.15):
-    """A function that names the license of one block, or None.
+def closest_stretch(wanted: list[str], found: list[str]) -> tuple[int, int, list[str], list[str]]:
+    """(start, stop, missing, added) of the stretch of ``found`` that has the fewest words to change.
 
-    The template that saves the most bytes is tried first. It is confirmed if at most
-    ``most_changed`` of its words are missing from the block's matching stretch or added within
-    it; otherwise the next that saves ``least_saved`` of the block's compressed size is tried.
+    Missing words stand in ``wanted`` only, added words in the stretch only.
     """
-    known = _dictionaries(templates)
+    codes = {word: i for i, word in enumerate(dict.fromkeys(wanted))}
+    text = np.array([codes.get(word, -1) for word in found])
+    places = np.arange(len(found) + 1)
+    costs = np.zeros((len(wanted) + 1, len(found) + 1), np.int64)
+    for i, word in enumerate(wanted):
+        row = costs[i] + 1
+        row[1:] = np.where(text == codes[word], np.minimum(row[1:], costs[i, :-1]), row[1:])
+        costs[i + 1] = np.minimum.accumulate(row - places) + places
+    i, j = len(wanted), int(np.argmin(costs[-1]))
+    stop, missing, added = j, [], []
+    while i:
+        if j and wanted[i - 1] == found[j - 1] and costs[i, j] == costs[i - 1, j - 1]:
+            i, j = i - 1, j - 1
+        elif costs[i, j] == costs[i - 1, j] + 1:
+            i -= 1
+            missing.append(wanted[i])
+        else:
+            j -= 1
+            added.append(found[j])
+    return j, stop, missing[::-1], added[::-1]
+
+
+def notice_finder(templates: dict[str, tuple[str, ...]], least_saved: float = 0.3, most_changed: float = 0.15):
+    """A function that lists the license notices of one text.
+
+    A notice may miss or add at most ``most_changed`` of its template's words, and the template
+    must save ``least_saved`` of the notice's compressed size. Found notices never overlap.
+    """
+    known = [(name, wanted, set(wanted), int(most_changed * len(wanted)), c)
+             for name, _, wanted, c in _dictionaries(templates)]
     plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
 
-    def match(block: str):
-        data = block.encode("utf-8", "surrogatepass")
-        alone = len(plain.compress(data))
-        ranked = sorted(((alone - len(c.compress(data)), name, notice, wanted)
-                         for name, notice, wanted, c in known), key=lambda x: (-x[0], x[1], x[2]))
-        found = _WORD.findall(block.lower())
-        for saved, name, _, wanted in ranked:
-            if saved < least_saved * min(alone, len(" ".join(wanted))):
-                return None
-            steps = difflib.SequenceMatcher(None, wanted, found, autojunk=False).get_opcodes()
-            missing = [w for kind, a, b, _, _ in steps if kind in ("delete", "replace") for w in wanted[a:b]]
-            # Words before and after the notice belong to the block's other text.
-            inner = steps[steps[0][0] == "insert":len(steps) - (steps[-1][0] == "insert")]
-            added = [w for kind, _, _, a, b in inner if kind in ("insert", "replace") for w in found[a:b]]
-            if len(missing) + len(added) <= most_changed * len(wanted):
-                return name, saved, saved / alone, missing, added
-        return None
-
-    return lru_cache(maxsize=4096)(match)
-
-
-def candidate_blocks(text: str, reach: int = 8) -> Iterator[tuple[int, str]]:
-    """(first line, text) of every line that hints at a license, and of the lines it opens.
-
-    A notice may be wrapped over lines, so runs from a hinting line up to ``reach`` lines on
-    are candidates as well when the text goes on in a next line.
-    """
-    lines = text.split("\n")
-    for at, line in enumerate(lines):
-        if _LINE_HINT.search(line):
-            yield at, line
-            if at + 1 < len(lines):
-                yield at, " ".join(lines[at:at + reach])
+    def find(text: str) -> list[tuple]:
+        """(line, license, block, saved bytes, saved share, missing words, added words) in the text's order."""
+        spans = [m.span() for m in _WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        ends = np.array([b for _, b in spans])
+        hints = np.unique(np.searchsorted(ends, [m.start() for m in _HINT.finditer(text)], side="right")).tolist()
+        notices = {}
+        for name, wanted, distinct, most, compressor in known:
+            reach, passed = len(wanted) + most, 0
+            for hint in hints:
+                start, stop = max(passed, hint - reach + 1), hint + reach
+                # A stretch beside the hint is another notice; the hint's own may still lie before or after it.
+                while start <= hint < stop and len(distinct.difference(words[start:stop])) <= most:
+                    a, b, missing, added = closest_stretch(wanted, words[start:stop])
+                    if len(missing) + len(added) > most:
+                        break
+                    a, b = a + start, b + start
+                    block = text[spans[a][0]:spans[b - 1][1]]
+                    data = block.encode("utf-8", "surrogatepass")
+                    alone = len(plain.compress(data))
+                    saved = alone - len(compressor.compress(data))
+                    if saved >= least_saved * min(alone, len(" ".join(wanted))):
+                        notices[a, b, name] = (saved, alone, block, missing, added)
+                    if a > hint:
+                        stop = a
+                    else:
+                        start = passed = b
+        taken, rows = np.zeros(len(words), dtype=bool), []
+        for (a, b, name), (saved, alone, block, missing, added) in sorted(
+                notices.items(), key=lambda x: (-x[1][0], x[0])):
+            if not taken[a:b].any():
+                taken[a:b] = True
+                rows.append((a, (text.count("\n", 0, spans[a][0]), name, block, saved, saved / alone, missing, added)))
+        return [row for _, row in sorted(rows, key=lambda x: x[0])]
+
+    return find
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None = None,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per license notice found: id, line, license, block and wording differences.
+    """One row per license notice found: id, first line, license, block and wording differences.
 
     Whole texts are scanned; texts without any hint never leave the JVM. Null and empty texts
-    have no notices. A notice that stands in several lines of one text gives a row for each.
+    have no notices. Every notice of a text gives a row, also where several stand in one line.
     """
     chosen = templates or TEMPLATES
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = block_matcher(chosen)
+        find = notice_finder(chosen)
         for batch in batches:
-            rows = []
-            for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                seen = set()
-                for line, block in candidate_blocks(text.as_py()):
-                    if line not in seen and (found := match(block)):
-                        seen.add(line)
-                        rows.append((key, line, found[0], block, *found[1:]))
+            rows = [(key, *notice) for key, text in zip(batch.column("id").to_pylist(), batch.column("text"))
+                    for notice in find(text.as_py())]
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
                 list(zip(*rows)) or [()] * 8,
                 (batch.schema.field("id").type, pa.int32(), pa.string(), pa.string(), pa.int32(), pa.float64(),

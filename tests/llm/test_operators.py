@@ -175,6 +175,13 @@ def test_licenses_are_told_apart_by_their_words(spark):
         (0, 1, "Apache-2.0"), (1, 0, "MIT"), (5, 0, "GPL-3.0"), (7, 0, "CC-BY-4.0")]
 
 
+def test_licenses_in_one_long_line_are_all_found():
+    notices = {name: templates[1] for name, templates in licenses.TEMPLATES.items()}
+    text = " ".join(" ".join([*words(i, 4000), notice]) for i, notice in enumerate(notices.values()))
+    found = licenses.notice_finder(licenses.TEMPLATES)(text + " " + notices["MIT"])
+    assert [(line, name) for line, name, *_ in found] == [(0, name) for name in [*notices, "MIT"]]
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     points = np.concatenate([draw.integers(-20, 20, (300, 4)), np.tile(draw.integers(-20, 20, 4), (60, 1))])
