@@ -51,7 +51,9 @@ TEMPLATES = {
 }
 HINT = r"(?i)licen[sc]|copyright|permission is hereby|redistribut"
 _HINT = re.compile(HINT)
-_WORD = re.compile(r"\w+(?:[.\-/]\w+)*")
+# A line may end after a word's hyphen; signs that open the next line, as in comments, aren't part of the word.
+_BREAK = re.compile(r"\n[^\w\n]*")
+_WORD = re.compile(r"\w+(?:(?:[./]|-(?:\n[^\w\n]*)?)\w+)*")
 
 
 def _dictionaries(templates: dict[str, tuple[str, ...]]) -> list:
@@ -101,7 +103,7 @@ def notice_finder(templates: dict[str, tuple[str, ...]], least_saved: float = 0.
     def find(text: str) -> list[tuple]:
         """(line, license, block, saved bytes, saved share, missing words, added words) in the text's order."""
         spans = [m.span() for m in _WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in spans]
+        words = [_BREAK.sub("", text[a:b]).lower() for a, b in spans]
         ends = np.array([b for _, b in spans])
         hints = np.unique(np.searchsorted(ends, [m.start() for m in _HINT.finditer(text)], side="right")).tolist()
         notices = {}

@@ -1,6 +1,7 @@
 """Operators on small tables built here, odd rows included, against brute force or round trips."""
 
 import os
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -182,6 +183,15 @@ def test_licenses_in_one_long_line_are_all_found():
     assert [(line, name) for line, name, *_ in found] == [(0, name) for name in [*notices, "MIT"]]
 
 
+@pytest.mark.parametrize("width", [40, 60, 72])
+def test_wrapped_licenses_are_found_from_their_first_line(width):
+    for name, (_, notice) in licenses.TEMPLATES.items():
+        lines = textwrap.wrap(notice, width, break_long_words=False)
+        text = "Intro.\n\n" + "\n".join(f"# {line}" for line in lines) + "\nMore text."
+        found = licenses.notice_finder(licenses.TEMPLATES)(text.replace("conditions: The", "conditions:\n\nThe"))
+        assert [(line, license, missing + added) for line, license, _, _, _, missing, added in found] == [(2, name, [])]
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     points = np.concatenate([draw.integers(-20, 20, (300, 4)), np.tile(draw.integers(-20, 20, 4), (60, 1))])
