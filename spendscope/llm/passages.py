@@ -168,15 +168,35 @@ def align(words: np.ndarray, others: np.ndarray, at: np.ndarray, other_at: np.nd
     return matched
 
 
+def _longest_parts(hits: np.ndarray, least_share: float) -> list[np.ndarray]:
+    """Cut matching places into the longest parts of which ``least_share`` of the words match."""
+    parts, left = [], [hits]
+    while left:
+        hits = left.pop()
+        if len(hits) < SEED_WORDS:
+            continue
+        # A part from hit i to hit j has enough matches if surplus j after it is no less than surplus i before it.
+        count = np.arange(len(hits))
+        before = count - least_share * hits
+        after = np.maximum.accumulate((count + 1 - least_share * (hits + 1))[::-1])
+        last = len(hits) - 1 - np.searchsorted(after, before - 1e-6)
+        i = int(np.argmax(hits[last] - hits))
+        j = int(last[i]) + 1
+        if j - i >= SEED_WORDS:
+            parts.append(hits[i:j])
+        left += [hits[:i], hits[j:]]
+    return parts
+
+
 def stretches(matched: np.ndarray, gap: int = SEED_WORDS, least_share: float = 0.8) -> list[tuple[int, int, int]]:
-    """(start, stop, matched words) of stretches whose unmatched gaps stay within ``gap`` words."""
+    """(start, stop, matched words) of stretches whose unmatched gaps stay within ``gap`` words.
+
+    Where too few words of a stretch match, as when words around a passage match by chance, its
+    longest parts with enough matches are taken.
+    """
     hits = np.flatnonzero(matched)
-    if not len(hits):
-        return []
-    breaks = np.flatnonzero(np.diff(hits) > gap + 1)
-    found = zip(hits[np.append(0, breaks + 1)].tolist(), (hits[np.append(breaks, len(hits) - 1)] + 1).tolist(),
-                np.diff(np.concatenate([[0], breaks + 1, [len(hits)]])).tolist())
-    return [(a, b, n) for a, b, n in found if n >= SEED_WORDS and n >= least_share * (b - a)]
+    runs = np.split(hits, np.flatnonzero(np.diff(hits) > gap + 1) + 1)
+    return sorted((int(part[0]), int(part[-1]) + 1, len(part)) for run in runs for part in _longest_parts(run, least_share))
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

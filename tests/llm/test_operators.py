@@ -297,6 +297,13 @@ def test_chain_finds_the_best_ascending_matches():
     assert at[best].tolist() == [0, 10, 30, 40]
 
 
+def test_chance_matches_around_a_passage_leave_it_whole():
+    by_chance = np.arange(30) % 2 == 0
+    matched = np.concatenate([by_chance, np.ones(52, dtype=bool), by_chance])
+    (start, stop, hits), = passages.stretches(matched)
+    assert start <= 30 and stop >= 82 and hits >= 0.8 * (stop - start)
+
+
 def test_passages_are_found_with_edits_and_cut(spark):
     passage = words(1000, 120, 10 ** 6)
     edited = passage.copy()
