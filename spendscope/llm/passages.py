@@ -4,7 +4,7 @@ Seeds are runs of words picked by winnowing, so two texts that share a long enou
 a seed. Each seed is matched with its first holder in the corpus, never with all of them: in a
 batch of texts later holders link to the batch's first, and only that one is shuffled to
 meet the first of other batches. A text's matches with one source are chained in order, with a
-cost for gaps, through a Fenwick tree. The words around each chain are then aligned; what
+cost for gaps, through a Fenwick tree. The words around each chain, even of a single match, are then aligned; what
 matches makes up the passages, and stretches that follow on each other are joined even when
 their sources differ.
 """
@@ -25,6 +25,8 @@ from spendscope.session import materialize
 SEED_WORDS = 8
 WINDOW = 16
 GAP_COST = 0.15
+#: Words compared on either side of a chain. A passage may have one seed with a source, at either end.
+REACH = 64
 SEEDS_AT_ONCE = 1_000_000
 ROWS_PER_GROUP = 5000
 SALTS = 64
@@ -136,10 +138,8 @@ def _chains(frame: pd.DataFrame) -> pd.DataFrame:
     cuts = np.flatnonzero((doc[1:] != doc[:-1]) | (source[1:] != source[:-1])) + 1
     rows = []
     for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(frame)]):
-        if hi - lo > 1:
-            for path in chain(at[lo:hi], source_at[lo:hi]):
-                if len(path) > 1:
-                    rows.append((doc[lo], source[lo], at[lo:hi][path], source_at[lo:hi][path]))
+        rows += [(doc[lo], source[lo], at[lo:hi][path], source_at[lo:hi][path])
+                 for path in chain(at[lo:hi], source_at[lo:hi])]
     return pd.DataFrame(rows, columns=["doc", "source", "at", "source_at"])
 
 
@@ -205,7 +205,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row in batch.to_pylist():
             at, source_at = np.array(row["at"]), np.array(row["source_at"])
-            start, source_start = max(0, at[0] - WINDOW * 2), max(0, source_at[0] - WINDOW * 2)
+            start, source_start = max(0, at[0] - REACH), max(0, source_at[0] - REACH)
             matched = align(np.frombuffer(row["own"], np.uint32), np.frombuffer(row["other"], np.uint32),
                             at - start, source_at - source_start)
             for a, b, n in stretches(matched):
@@ -242,12 +242,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
         .withColumn("chain", F.xxhash64("doc", "source", "at", "source_at")), "chains")
 
     def asked(side: int, holder: str, places: str):
-        reach = WINDOW * 2
         return chains.select(
             F.col(holder).alias("id"), F.pmod("chain", F.lit(SALTS)).alias("salt"),
             F.struct("chain", F.lit(side).alias("side"),
-                     F.greatest(F.element_at(places, 1) - reach, F.lit(0)).alias("start"),
-                     (F.element_at(places, -1) + SEED_WORDS + reach).alias("stop")).alias("ask"))
+                     F.greatest(F.element_at(places, 1) - REACH, F.lit(0)).alias("start"),
+                     (F.element_at(places, -1) + SEED_WORDS + REACH).alias("stop")).alias("ask"))
 
     # A source that many texts repeat is asked for many stretches; salting splits the list.
     asks = materialize(

@@ -320,6 +320,19 @@ def test_passages_are_found_with_edits_and_cut(spark):
     assert all(left[i].text == rows[i][1] for i in (0, 2, 3, 5, 6)) and left[20].text is None
 
 
+def test_passages_of_sentences_from_several_texts_are_found(spark):
+    own = lambda seed, n=80: words(seed, n, 10 ** 6)
+    texts, repeats = [], []
+    for i in range(0, 300, 10):
+        sentences = [own(5000 + i + j, 20) for j in range(3)]
+        texts += [own(6000 + i + j) + sentence + own(7000 + i + j) for j, sentence in enumerate(sentences)]
+        texts += [own(8000 + i + j) + sum(sentences, []) + own(9000 + i + j) for j in range(2)]
+        repeats.append(len(texts) - 1)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.start_word, r.stop_word) for r in passages.repeated_passages(docs).collect()}
+    assert found >= {(i, 80, 140) for i in repeats}
+
+
 @pytest.mark.parametrize("operator", [
     shards.assign_shards, simhash.near_groups, licenses.scan_licenses, pseudo_likelihood.score_texts,
     merkle.compare_edits, passages.repeated_passages,
