@@ -229,6 +229,20 @@ def test_pseudo_likelihood_learns_word_order(spark):
     assert [(found[i].n_words, found[i].log_likelihood, found[i].mean_log_likelihood) for i in (61, 62)] == [(0, 0, None)] * 2
 
 
+@pytest.mark.parametrize("held", [1 << 16, 60])
+def test_pseudo_likelihood_counts_every_word_by_itself(spark, monkeypatch, held):
+    monkeypatch.setattr(pseudo_likelihood, "FREQUENT", held)
+    names = [f"w{i}" for i in range(2000)]
+    hashes = word_arrays.word_hashes(*word_arrays.text_buffers(pa.array([" ".join(names)])))[0] & np.uint64(0xFFFF)
+    seen = {}
+    often, once = next((seen[h], name) for name, h in zip(names, hashes.tolist()) if seen.setdefault(h, name) != name)
+    filler = " ".join(f"f{i}" for i in range(80))
+    texts = [often, once, *[f"{filler} {filler} {often}"] * 40]
+    found = {r.doc_id: r for r in pseudo_likelihood.score_texts(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[0].log_likelihood > found[1].log_likelihood + 1
+
+
 def test_merkle_edits_match_their_definition(docs, rows):
     import hashlib
     texts = {r[0]: r[1] or "" for r in rows}
