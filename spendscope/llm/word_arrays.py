@@ -63,6 +63,18 @@ def row_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         start = stop
 
 
+def byte_slices(data: np.ndarray, in_word: np.ndarray = ~IS_SPACE) -> Iterator[np.ndarray]:
+    """Cut one text's bytes into runs of about ``SLICE_BYTES`` that never part a word; ``in_word`` tells its bytes."""
+    at = 0
+    while at < len(data):
+        stop = min(at + SLICE_BYTES, len(data))
+        while stop < len(data) and in_word[data[stop]]:
+            ends = np.flatnonzero(~in_word[data[stop:stop + SLICE_BYTES]])
+            stop = stop + int(ends[0]) if len(ends) else min(stop + SLICE_BYTES, len(data))
+        yield data[at:stop]
+        at = stop
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions at which words start and end; a word never spans two texts."""
     word = ~IS_SPACE[data]
