@@ -14,8 +14,10 @@ and the ones before it. The directory and each block are compressed with zstanda
 
 from __future__ import annotations
 
+import functools
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -27,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.llm.word_arrays import IS_SPACE, byte_slices, row_slices, text_buffers, word_bounds
+from spendscope.llm.word_arrays import IS_SPACE, byte_slices, row_slices, text_buffers
 from spendscope.session import materialize, new_output_dir
 
 MAGIC = b"IDPLANES"
@@ -36,26 +38,54 @@ BLOCK_BITS = 1 << 15
 FILE_IDS = 1 << 22
 #: Text bytes that one task encodes, on average.
 TASK_BYTES = 1 << 24
-KNOWN_WORDS = 300_000
+#: Text bytes in which equal words are looked for at once.
+SLICE_BYTES = 1 << 23
+KNOWN_WORDS = 800_000
+#: Tasks that read files at most; at more files, each reads several.
+MOST_TASKS = 10_000
+
+
+# Kinds of bytes. Runs of letters, single digits and runs of signs are tokenized by themselves.
+# Bytes of other alphabets, and the signs that special tokens begin and end with, may belong to what is beside them.
+_LETTER, _DIGIT, _SIGN, _OTHER = 1, 2, 3, 4
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[33:127] = _SIGN
+_KIND[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KIND[48:58] = _DIGIT
+_KIND[[ord(c) for c in "<|>"]] = _OTHER
+_KIND[IS_SPACE] = 0
+#: Words that neither normalization nor splitting changes.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
 class TextEncoder:
-    """Encodes many texts with a tokenizer that never joins what white space parts.
+    """Encodes many texts, each different word once.
 
-    Every different word is encoded once; the ids of a text are those of its words in a row.
+    For tokenizers that lower-case texts, drop white space, and part letters, digits and signs before they look for
+    pieces. The ids are those of whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        self.tokenizer, self.bare, self.known = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file), {}
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         new = [word for word in words if word not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8") for word in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in encoded)))
+        spelled = [word.decode("utf-8") for word in new]
+        plain = [bool(_PLAIN.fullmatch(word)) for word in spelled]
+        at_once = self.bare.encode([w for w, p in zip(spelled, plain) if p], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(at_once.ids, np.uint32)
+        ends = np.searchsorted(np.array(at_once.word_ids, np.int64), np.arange(sum(plain)), side="right") * 4
+        data, start = ids.tobytes(), 0
+        for word, end in zip((w for w, p in zip(new, plain) if p), ends.tolist()):
+            self.known[word], start = data[start:end], end
+        rest = [i for i, p in enumerate(plain) if not p]
+        for i, found in zip(rest, self.tokenizer.encode_batch_fast([spelled[i] for i in rest], add_special_tokens=False)):
+            self.known[new[i]] = np.array(found.ids, np.uint32).tobytes()
         return [self.known[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +94,23 @@ class TextEncoder:
         found, counts = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
         for part in byte_slices(data) if len(texts) == 1 else [data]:
             bounds = offsets if len(texts) > 1 else np.array([0, len(part)])
-            starts, ends = word_bounds(part, bounds)
+            kind = _KIND[part]
+            inside = kind > 0
+            first = inside.copy()
+            before, after = kind[:-1], kind[1:]
+            first[1:] &= (before == 0) | ((before < _OTHER) & (after < _OTHER) & ((before != after) | (after == _DIGIT))
+                                          & ((part[:-1] != ord("'")) | (after != _LETTER)))
+            edges = bounds[(bounds > 0) & (bounds < len(part))]
+            first[edges] = inside[edges]
+            starts = np.flatnonzero(first)
             if not len(starts):
                 continue
-            places, letters = np.append(0, np.cumsum(ends - starts)), part[~IS_SPACE[part]]
+            if b"|>" not in part.tobytes():  # special tokens count in lower case only
+                # A letter before another alphabet's byte may merge with an accent, so it stays.
+                upper = (part >= 65) & (part <= 90) & (np.append(part[1:], 0) < 128)
+                part = part + upper * np.uint8(32)
+            letters = part[inside]
+            places = np.append(np.cumsum(inside)[starts] - 1, len(letters))
             words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(letters)])
             coded = words.dictionary_encode()
             ids = self._ids_of(coded.dictionary.to_pylist())
@@ -81,13 +124,20 @@ class TextEncoder:
         return np.concatenate(found), counts
 
 
+@functools.cache
+def _encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder for all tasks of a worker, which keeps the words it knows."""
+    return TextEncoder(tokenizer_file)
+
+
 def pack_ids(ids: np.ndarray, doc_ids: np.ndarray, doc_starts: np.ndarray) -> bytes:
     """The bytes of one file."""
     width = max(1, int(ids.max(initial=0)).bit_length())
     packer, blocks, offset = zstandard.ZstdCompressor(level=1), [], 0
     zeros, offsets, ones_before = [], [], []
+    ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
     for bit in range(width - 1, -1, -1):
-        plane = (ids >> np.uint32(bit)) & np.uint32(1) == 1
+        plane = ids & ids.dtype.type(1 << bit) != 0
         zeros.append(len(ids) - int(plane.sum()))
         ones = 0
         for at in range(0, max(1, len(ids)), BLOCK_BITS):
@@ -180,12 +230,12 @@ class TokenFile:
         return places
 
     def all_ids(self) -> np.ndarray:
-        """Every id of the file in order, from one pass over the planes."""
-        ids, places = np.zeros(self.n_ids, np.uint32), np.arange(self.n_ids, dtype=np.uint32)
-        for plane in range(self.width):
+        """Every id of the file in order, from one pass over the planes, the last first."""
+        ids = np.zeros(self.n_ids, np.uint16 if self.width <= 16 else np.uint32)
+        for plane in range(self.width - 1, -1, -1):
             ones = np.concatenate([self._bits(plane, block) for block in range(self.ones_before.shape[1])]) == 1
-            ids[places[ones]] |= np.uint32(1 << (self.width - 1 - plane))
-            places = np.concatenate([places[~ones], places[ones]])
+            dealt, zeros, ids = ids, int(self.zeros[plane]), np.empty_like(ids)
+            ids[~ones], ids[ones] = dealt[:zeros], dealt[zeros:] | ids.dtype.type(1 << (self.width - 1 - plane))
         return ids
 
 
@@ -198,7 +248,7 @@ def _store(path: str) -> tuple[pa.fs.FileSystem, str]:
 
 def _write(tokenizer_file: str, end_id: int, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, total, number = TextEncoder(tokenizer_file), [], 0, 0
+        encoder, held, total, number = _encoder(tokenizer_file), [], 0, 0
         store, root = _store(folder)
         store.create_dir(root, recursive=True)
 
@@ -213,7 +263,7 @@ def _write(tokenizer_file: str, end_id: int, folder: str):
                 "n_docs": pa.array([len(doc_ids)]), "n_ids": pa.array([len(ids)])})
 
         for batch in batches:
-            for part in row_slices(batch, "text"):
+            for part in row_slices(batch, "text", SLICE_BYTES):
                 ids, counts = encoder.encode(part.column("text"))
                 closed = np.full(len(ids) + len(counts), end_id, np.uint32)
                 closed[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
@@ -233,8 +283,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, id_colu
 
     The files lie in a new folder below the session's checkpoint folder. Returns one row per file: path, start (ids
     in all files before it), n_ids and n_docs. Null texts count as empty and have the end id only. Row ids are
-    longs and may repeat, in the order of their texts; rows without an id are left out. The tokenizer must not join
-    what white space parts.
+    longs and may repeat, in the order of their texts; rows without an id are left out. See
+    :class:`TextEncoder` for the tokenizers that fit.
     """
     rows = docs.filter(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -247,6 +297,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, id_colu
     return files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).cast("long").alias("start"), "n_ids", "n_docs")
 
 
+def _dealt(files: DataFrame) -> DataFrame:
+    """The list of files over about as many tasks as it has rows; adaptive execution would put a short list in one."""
+    return files.repartition(max(1, min(files.count(), MOST_TASKS)), "path")
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
@@ -267,7 +322,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_token_files(files: DataFrame) -> DataFrame:
     """Every document of the listed files: doc_id, start (ids before it), n_tokens, and ids as unsigned 32-bit integers."""
-    return _one_task_each(files).mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
+    return _dealt(files).mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def find_token(files: DataFrame, token: int) -> DataFrame:
@@ -284,12 +339,7 @@ def find_token(files: DataFrame, token: int) -> DataFrame:
                     places = file.find(token)
                 doc = np.searchsorted(file.doc_starts, places, side="right") - 1
                 yield pa.record_batch({"doc_id": pa.array(file.doc_ids[doc]), "place": pa.array(places - file.doc_starts[doc])})
-    return _one_task_each(files).mapInArrow(run, "doc_id long, place long")
-
-
-def _one_task_each(files: DataFrame) -> DataFrame:
-    """Deal the list of files over as many tasks as there are files, up to the session's number of partitions."""
-    return files.repartition(F.col("path"))
+    return _dealt(files).mapInArrow(run, "doc_id long, place long")
 
 
 def encode_to_files(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
