@@ -23,7 +23,8 @@ from spendscope.plans import ledger as L
 from spendscope.plans import matching as M
 from spendscope.plans import trend as T
 from spendscope.session import materialize, new_output_dir, write_and_reload
-from spendscope.sources.tables import AREA_COLUMNS, BOUNDARY_COLUMNS, LEDGER_COLUMNS, TABLE_COLUMNS, column_profile, load_csv_inputs, read_table, table_path
+from spendscope.sources.tables import (AREA_COLUMNS, BOUNDARY_COLUMNS, BRACKET_COLUMNS, LEDGER_COLUMNS, TABLE_COLUMNS,
+                                       column_profile, csv_scan, load_csv_inputs, read_table, table_path)
 
 log = logging.getLogger("spendscope")
 
@@ -55,6 +56,15 @@ def csv_intake(spark: SparkSession, csv_dir: str) -> DataFrame:
         column_profile(spark.read.parquet(table_path(data_dir, name)), name) for name in TABLE_COLUMNS])
 
 
+def published_survey(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The household survey from its published CSV file: year, area name, bracket counts and population per row.
+
+    Headers are matched by name in any order; a missing one fails the load.
+    """
+    required = (*BRACKET_COLUMNS, "total_population")
+    return A.survey_rows(csv_scan(spark, csv_path, required))
+
+
 # Ledger
 
 def ledger_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -497,7 +507,9 @@ def ledger_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     from spendscope.streaming.ledger_stream import stream_rollup_once
     schema = read_table(spark, data_dir, "tif_ledger").schema
     root = new_output_dir(spark, "ledger_stream_rollup")
-    return stream_rollup_once(spark, table_path(data_dir, "tif_ledger"), root, schema)
+    # As a pattern, the path may name one file or a folder of files.
+    path = table_path(data_dir, "tif_ledger")
+    return stream_rollup_once(spark, f"{path[:-1]}[{path[-1]}]", root, schema)
 
 
 # Reports

@@ -1,18 +1,15 @@
 """Exact quantiles, quantile bins and right-closed cuts.
 
 Quantiles are linearly interpolated at position ``p(n-1)`` over the sorted values,
-as in the usual "linear" definition. They are found by distributed selection, so no
-task ever holds all values of a group:
+as in the usual "linear" definition. They are read off ranks, so no task ever holds
+all values of a group:
 
 1. Values are reduced to a frequency table (one row per distinct value, built with
    partial aggregation), so a value repeated many times is one row.
-2. Mergeable approximate quantile sketches cut each group's distinct values into
-   ranges of about ``RANGE_VALUES`` values; each range's row count is summed, and
-   a running total over the ranges gives the
-   rank span each range covers.
-3. Only the ranges holding a wanted rank are kept. Their values are sorted within
-   their range, each value's rank span follows from a running total of counts, and
-   the values at the wanted ranks are read off.
+2. A large table is dealt into ranges by range partitioning. The ranges' row counts, summed
+   in order, tell how many rows lie before each range. The work stays in proportion to the distinct values.
+3. Only the ranges that hold a wanted rank are sorted, and the values at these ranks are taken.
+   A table of up to ``RANGE_VALUES`` values is a single range.
 
 Where ``p(n-1)`` is integral (checked exactly, on rational probabilities) the
 quantile is the data value at that rank, so floating-point noise in the position
@@ -24,11 +21,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.session import shared_dir
+from spendscope.session import materialize
 
 
 RANGE_VALUES = 100_000
@@ -48,92 +46,65 @@ def _rank_floor(f: Fraction):
     return ((scaled - rem) / whole(f.denominator)).cast("bigint"), rem == 0
 
 
+def _with_ranks(freq: DataFrame, by: list[str], fracs, range_values: int) -> DataFrame:
+    """Distinct values with the span of ranks [_start, _end) they take in their group, and the group's size ``n``.
+
+    Ranges without a rank that ``fracs`` ask for are left out.
+    """
+    whole = Window.partitionBy(*by)
+    running = lambda *order: Window.partitionBy(*by, *order[:-1]).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    size = freq.count()
+    if size <= range_values:
+        ranked = freq.withColumns({"_end": F.sum("_w").over(running("_v")), "n": F.sum("_w").over(whole)})
+        return ranked.withColumn("_start", F.col("_end") - F.col("_w"))
+    ranged = materialize(freq.repartitionByRange(1 + size // range_values, *by, "_v")
+                         .withColumn("_range", F.spark_partition_id()), "value-ranges")
+    counts = ranged.groupBy(*by, "_range").agg(F.sum("_w").alias("_count"))
+    counts = counts.withColumns({"_last": F.sum("_count").over(running("_range")), "n": F.sum("_count").over(whole)})
+    counts = counts.withColumn("_first", F.col("_last") - F.col("_count"))
+    asked = [rank for f in fracs for low, _ in [_rank_floor(f)] for rank in (low, low + 1)]
+    counts = counts.where(reduce(Column.__or__, [(r >= F.col("_first")) & (r < F.col("_last")) for r in asked]))
+    keys = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in (*by, "_range")]
+    kept = ranged.alias("r").join(counts.alias("c"), reduce(Column.__and__, keys)).select("r.*", "c.n", "c._first")
+    return (kept.withColumn("_end", F.col("_first") + F.sum("_w").over(running("_range", "_v")))
+            .withColumn("_start", F.col("_end") - F.col("_w")))
+
+
 def exact_quantiles(df: DataFrame, col: str, probs, by=(), out: str = "q",
-                    weight: str | None = None, buckets: int | None = None) -> DataFrame:
+                    weight: str | None = None, range_values: int = RANGE_VALUES) -> DataFrame:
     """Exact interpolated quantiles of ``col`` (nulls ignored), one row per group of ``by``.
 
     Returns the ``by`` columns, ``out`` (an array aligned with ``probs``) and ``n``
     (the number of non-null values). With ``weight``, each row counts that many
     times. Groups without values are absent, so without ``by`` the result is a
-    single row, or none when there are no values. ``buckets`` is the number of ranges
-    used for the selection and by default follows the number of distinct values; it
-    changes how work is split, never the result.
+    single row, or none when there are no values. ``range_values`` is the number of distinct
+    values that are sorted together; it changes how work is split, never the result. For several columns at
+    once, stack them with their names (see :func:`stack_columns`) and group by the name.
     """
     by = list(by)
     fracs = _fractions(probs)
-    v = F.col(col).cast("double")
     w = F.col(weight) if weight else F.lit(1)
-    freq = (df.where(F.col(col).isNotNull()).groupBy(*by, v.alias("_v"))
-            .agg(F.sum(w).cast("bigint").alias("_w"))
-            .where(F.col("_w") > 0))
-    # The selection reads the frequency table several times; a reliable checkpoint
-    # in the shared folder computes it, and everything upstream, once.
-    shared_dir(df.sparkSession)
-    freq = freq.checkpoint(eager=True)
-    buckets = buckets or 2 + freq.count() // RANGE_VALUES
-
-    # Range bounds and the value count of every group.
-    splits = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    sketch = (freq.groupBy(*by)
-              .agg(F.percentile_approx("_v", splits, max(10_000, 10 * buckets)).alias("_b"), F.sum("_w").alias("n"))
-              .where(F.col("n") > 0))
-    if by:
-        tagged = freq.join(sketch.select(*by, "_b"), by)
-    else:
-        tagged = freq.withColumn("_b", sketch.select("_b").scalar())
-    tagged = tagged.select(*by, "_v", "_w",
-                           F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_k"))
-
-    # Rank span [_lo, _hi) of every range, from a running total over the ranges.
-    per_range = tagged.groupBy(*by, "_k").agg(F.sum("_w").alias("_rw"))
-    running = Window.partitionBy(*by).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_range = (per_range.withColumn("_hi", F.sum("_rw").over(running))
-                 .withColumn("_lo", F.col("_hi") - F.col("_rw")))
-
-    # The ranks each probability needs: the floor of p(n-1) and, unless it is
-    # integral, the next rank up.
-    wanted = []
-    for i, f in enumerate(fracs):
-        low, exact = _rank_floor(f)
-        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(0).alias("side"), low.alias("r")))
-        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"),
-                               F.when(exact, low).otherwise(low + 1).alias("r")))
-    ranks = sketch.select(*by, F.array(*wanted).alias("_ranks"))
-    if by:
-        per_range = per_range.join(ranks, by)
-    else:
-        per_range = per_range.withColumn("_ranks", ranks.select("_ranks").scalar())
-    needed = per_range.select(*by, "_k", "_lo", F.explode(F.filter(
-        "_ranks", lambda t: (t["r"] >= F.col("_lo")) & (t["r"] < F.col("_hi")))).alias("_t"))
-    needed = needed.select(*by, "_k", "_lo", "_t.i", "_t.side", "_t.r")
-
-    # Sort only the values of the ranges that hold a wanted rank.
-    keep = needed.select(*by, "_k", "_lo").distinct()
-    within = Window.partitionBy(*by, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)
-    spans = (tagged.join(keep, [*by, "_k"])
-             .withColumn("_end", F.col("_lo") + F.sum("_w").over(within))
-             .select(*by, "_k", "_v", (F.col("_end") - F.col("_w")).alias("_start"), "_end"))
-    picked = (spans.join(needed.drop("_lo"), [*by, "_k"])
-              .where((F.col("r") >= F.col("_start")) & (F.col("r") < F.col("_end")))
-              .select(*by, "i", "side", "_v"))
-
-    values = picked.groupBy(*by).agg(*[
-        F.max(F.when((F.col("i") == i) & (F.col("side") == side), F.col("_v"))).alias(f"_x{i}_{side}")
-        for i in range(len(fracs)) for side in (0, 1)])
-    if by:
-        both = values.join(sketch.select(*by, "n"), by)
-    else:
-        both = values.withColumn("n", sketch.select("n").scalar()).where(F.col("n").isNotNull())
+    freq = materialize(df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).cast("double").alias("_v"))
+                       .agg(F.sum(w).cast("bigint").alias("_w")).where(F.col("_w") > 0), "value-counts")
+    holds = lambda rank: F.max(F.when((rank >= F.col("_start")) & (rank < F.col("_end")), F.col("_v")))
+    ranks = [_rank_floor(f) for f in fracs]
+    values = [holds(rank).alias(f"_x{i}_{side}") for i, (low, _) in enumerate(ranks) for side, rank in enumerate((low, low + 1))]
+    found = (_with_ranks(freq, by, fracs, range_values).groupBy(*by).agg(F.max("n").alias("n"), *values)
+             .where(F.col("n").isNotNull()))
     edges = []
-    for i, f in enumerate(fracs):
+    for i, (low, exact) in enumerate(ranks):
         pos = F.lit(float(probs[i])) * (F.col("n") - 1).cast("double")
-        low, exact = _rank_floor(f)
         low = low.cast("double")
         lo_v, hi_v = F.col(f"_x{i}_0"), F.col(f"_x{i}_1")
         interp = (low + 1 - pos) * lo_v + (pos - low) * hi_v
         edges.append(F.when(exact | (lo_v == hi_v), lo_v).otherwise(interp))
-    return both.select(*by, F.array(*edges).alias(out), F.col("n").cast("bigint").alias("n"))
+    return found.select(*by, F.array(*edges).alias(out), F.col("n").cast("bigint").alias("n"))
+
+
+def stack_columns(df: DataFrame, columns, name: str = "column", value: str = "value", keep=()) -> DataFrame:
+    """One row per row and column of ``columns``: the column's name and its value as a double."""
+    cells = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in columns])
+    return df.select(*keep, F.inline(cells))
 
 
 def quantile_value(df: DataFrame, col: str, p: float):

@@ -32,6 +32,13 @@ def bracket_counts(brackets: DataFrame) -> DataFrame:
                            *[parse_count(c).alias(n) for c, n in zip(BRACKET_COUNT_COLUMNS, COUNTS)])
 
 
+def survey_rows(brackets: DataFrame) -> DataFrame:
+    """Every survey row as in :func:`bracket_counts`, with its total population."""
+    names = dict(zip(COUNTS, BRACKET_COUNT_COLUMNS)) | {"population": "total_population"}
+    return brackets.select("record_id", parse_year("acs_year").alias("year"), normalize_name("community_area").alias("area_name"),
+                           *[parse_count(raw).alias(name) for name, raw in names.items()])
+
+
 def household_totals(counts: DataFrame) -> DataFrame:
     """Household total over the five brackets (nulls skipped) and the number of missing counts."""
     return counts.select("record_id", row_total(COUNTS).cast("bigint").alias("households"),

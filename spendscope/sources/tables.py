@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendscope.session import materialize
+
 # Raw columns each job family relies on, per input table.
 LEDGER_COLUMNS = ("record_id", "tif_number", "report_year", "total_expenditure",
                   "property_tax_increment_cumulative", "property_tax_revenue", "filed_at")
@@ -77,27 +79,77 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
+# The survey's income brackets as its publisher heads them.
+PUBLISHED_HEADERS = {
+    "under $25,000": "under_25000",
+    "$25,000 to $49,999": "from_25000_to_49999",
+    "$50,000 to $74,999": "from_50000_to_74999",
+    "$75,000 to $125,000": "from_75000_to_125000",
+    "$125,000 +": "from_125000_up",
+}
+
+
 def column_name(header: str) -> str:
-    """The jobs' name for a header: lower case, with ``_`` for blanks and signs (`` TIF Number `` is tif_number)."""
-    return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
+    """The jobs' name for a header: lower case, with ``_`` for blanks and signs (`` TIF Number `` is tif_number).
+
+    Published income brackets have names of their own, and ages lose words: ``Male 0 to 17`` is male_0_17 and
+    ``Female 65+`` is female_65_up.
+    """
+    text = re.sub(r"\s+", " ", header.strip().lower())
+    ages = re.sub(r"(\d) ?\+$", r"\1 up", re.sub(r"(\d) to (\d)", r"\1 \2", text))
+    return PUBLISHED_HEADERS.get(text) or re.sub(r"[^0-9a-z]+", "_", ages).strip("_")
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, number, record) for every record of a CSV file or folder of files, read in as many tasks as it has splits.
+
+    A line break belongs to a field when an odd number of quotes stands before it. So each split of a file
+    counts its quotes, and the sums over the splits before it tell whether it begins inside a field. With the same
+    sums over record starts, every line gets the number of its record, from 1 in each file.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"), F.regexp_count("value", F.lit('"')).alias("quotes"))
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    open_ = F.coalesce(F.sum("quotes").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    lines = lines.withColumn("odd", open_).withColumns({
+        f"starts_{odd}": F.sum((F.col("odd") == odd).cast("long")).over(in_split.rowsBetween(Window.unboundedPreceding, 0))
+        for odd in (0, 1)})
+    lines = materialize(lines, "csv-lines")
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    splits = lines.groupBy("file", "split").agg(F.sum("quotes").alias("quotes"), F.max("starts_0").alias("s0"), F.max("starts_1").alias("s1"))
+    # A record starts where no field is open: at lines of the parity with which the split began.
+    splits = splits.withColumn("inside", before("quotes") % 2)
+    splits = splits.withColumn("records", before(F.when(F.col("inside") == 0, F.col("s0")).otherwise(F.col("s1"))))
+    numbered = lines.join(splits.select("file", "split", "inside", "records"), ["file", "split"]).withColumn(
+        "number", F.col("records") + F.when(F.col("inside") == 0, F.col("starts_0")).otherwise(F.col("starts_1")))
+    alone = (F.col("odd") == F.col("inside")) & (F.col("quotes") % 2 == 0)
+    parts = F.array_sort(F.collect_list(F.struct("split", "line", "value")))
+    joined = (numbered.where(~alone).groupBy("file", "number")
+              .agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record")))
+    return (numbered.where(alone).select("file", "number", F.col("value").alias("record")).unionByName(joined)
+            .withColumn("record", F.regexp_replace("record", "\r$", "")))
 
 
 def csv_scan(spark: SparkSession, path: str, required=(), types: dict[str, str] | None = None) -> DataFrame:
     """Read a headed CSV file or folder of files; columns without an entry in ``types`` are text.
 
-    Quoted fields may hold commas, doubled quotes, backslashes and line breaks. An unquoted empty
-    field is null and a quoted one is empty text; every other text stays as written. Headers become
-    the jobs' column names, and missing required columns fail. As a line break may lie inside a
-    field, one task reads a whole file: large exports should come in several.
+    Quoted fields may hold commas, doubled quotes, backslashes and line breaks; fields with quotes must be quoted. An
+    unquoted empty field is null and a quoted one is empty text; every other text stays as written. Empty lines are no
+    rows, and rows come in no particular order. Headers become the jobs' column names, and missing required columns fail. All files of a folder have
+    the same headers in the same order. Large files are read by many tasks (see :func:`csv_records`).
     """
-    df = (spark.read
-          .option("header", "true").option("quote", '"').option("escape", '"').option("multiLine", "true")
-          .option("nullValue", _NO_TEXT).option("emptyValue", "")
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(path))
-    df = df.toDF(*[column_name(c) for c in df.columns])
-    require_columns(df, required, path)
-    return df.select(*[F.col(c).cast((types or {}).get(c, "string")).alias(c) for c in df.columns])
+    options = {"quote": '"', "escape": '"', "nullValue": _NO_TEXT, "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
+    headers = spark.read.options(header="true", multiLine="true", **options).csv(path).columns
+    names = [column_name(c) for c in headers]
+    if len(set(names)) < len(names):
+        raise ValueError(f"{path} has several columns for {', '.join(sorted({n for n in names if names.count(n) > 1}))}")
+    schema = ", ".join(f"`{n}` string" for n in names)
+    require_columns(spark.createDataFrame([], schema), required, path)
+    rows = csv_records(spark, path).where("number > 1 AND record <> ''").select(F.from_csv("record", schema, options).alias("row"))
+    return rows.select(*[F.col(f"row.`{n}`").cast((types or {}).get(n, "string")).alias(n) for n in names])
 
 
 def load_csv_inputs(spark: SparkSession, csv_dir: str, data_dir: str) -> None:

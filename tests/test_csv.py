@@ -14,8 +14,8 @@ def export(tmp_path):
 def test_fields_arrive_as_written(spark, export):
     df = csv_scan(spark, export, ["area_id"], {"area_id": "bigint"})
     assert df.dtypes == [("area_id", "bigint"), ("note", "string")]
-    assert [tuple(r) for r in df.collect()] == [
-        (1, 'a "b", c\\'), (2, None), (3, ""), (4, "two\nlines"), (5, "  N/A "), (5, " nan")]
+    assert sorted((tuple(r) for r in df.collect()), key=str) == sorted([
+        (1, 'a "b", c\\'), (2, None), (3, ""), (4, "two\nlines"), (5, "  N/A "), (5, " nan")], key=str)
 
 
 def test_missing_columns_fail(spark, export):

@@ -81,3 +81,10 @@ def test_stream_reads_a_ledger_of_several_files(spark, data_root, tmp_path):
     whole.repartition(3).write.parquet(str(tmp_path / "tif_ledger.parquet"))
     streamed = jobs.ledger_stream_rollup(spark, str(tmp_path)).collect()
     assert streamed and sorted(streamed) == sorted(jobs.district_rollup(spark, str(tmp_path)).collect())
+
+
+def test_stream_reads_a_ledger_of_one_file(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    assert os.path.isfile(os.path.join(folder, "tif_ledger.parquet"))
+    streamed = jobs.ledger_stream_rollup(spark, folder).collect()
+    assert streamed and sorted(streamed) == sorted(jobs.district_rollup(spark, folder).collect())

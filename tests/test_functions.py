@@ -231,8 +231,8 @@ def _brute_quantiles(values, probs):
     return out
 
 
-@pytest.mark.parametrize("buckets", [None, 16])
-def test_exact_quantiles_selection_matches_sorting(spark, buckets):
+@pytest.mark.parametrize("range_values", [100_000, 40])
+def test_exact_quantiles_selection_matches_sorting(spark, range_values):
     import random
     from spendscope.operators.quantiles import exact_quantiles
     rng = random.Random(7)
@@ -241,16 +241,16 @@ def test_exact_quantiles_selection_matches_sorting(spark, buckets):
     rows = [(rng.choice(["a", "b"]), float(rng.choice([rng.randint(0, 20), rng.random() * 1e6])))
             for _ in range(2500)] + [("a", None), ("c", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    whole = exact_quantiles(df, "v", probs, buckets=buckets).collect()
+    whole = exact_quantiles(df, "v", probs, range_values=range_values).collect()
     expected = _brute_quantiles([v for _, v in rows if v is not None], probs)
     assert whole[0].n == 2501
     assert whole[0].q == pytest.approx(expected, rel=1e-12)
-    grouped = {r.g: r.q for r in exact_quantiles(df, "v", probs, by=["g"], buckets=buckets).collect()}
+    grouped = {r.g: r.q for r in exact_quantiles(df, "v", probs, by=["g"], range_values=range_values).collect()}
     for key in ("a", "b", "c"):
         sub = [v for k, v in rows if k == key and v is not None]
         assert grouped[key] == pytest.approx(_brute_quantiles(sub, probs), rel=1e-12)
     empty = spark.createDataFrame([("a", None)], "g string, v double")
-    assert exact_quantiles(empty, "v", probs, buckets=buckets).collect() == []
+    assert exact_quantiles(empty, "v", probs, range_values=range_values).collect() == []
     weighted = spark.createDataFrame([(1.0, 3), (2.0, 0), (5.0, 1)], "v double, w int")
-    assert exact_quantiles(weighted, "v", [0, 0.5, 1], weight="w", buckets=buckets).collect()[0].q == [
+    assert exact_quantiles(weighted, "v", [0, 0.5, 1], weight="w", range_values=range_values).collect()[0].q == [
         1.0, 1.0, 5.0]
