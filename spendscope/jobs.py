@@ -21,6 +21,8 @@ from spendscope.plans import findings as K
 from spendscope.plans import layers as Y
 from spendscope.plans import ledger as L
 from spendscope.plans import matching as M
+from spendscope.plans import neighbours as S
+from spendscope.plans import robustness as R
 from spendscope.plans import trend as T
 from spendscope.session import materialize, new_output_dir, write_and_reload
 from spendscope.sources.tables import (AREA_COLUMNS, BOUNDARY_COLUMNS, BRACKET_COLUMNS, LEDGER_COLUMNS, TABLE_COLUMNS,
@@ -494,6 +496,54 @@ def key_findings(spark: SparkSession, data_dir: str, start: int = 2017, end: int
                           materialize(N.ratio_vs_income(di), "ratio_fit"))
 
 
+def rollup_as_filed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.rollup_as_filed(parsed_ledger(spark, data_dir))
+
+
+def redistribution_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, areas, placed = _district_areas(spark, data_dir)
+    return K.redistribution_by_year(parsed_ledger(spark, data_dir), areas, placed)
+
+
+def nearest_area_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the nearest area's income for districts in no area, and write the matched table with them added."""
+    rolled, cat, areas, placed = _district_areas(spark, data_dir)
+    near = materialize(S.nearest_income(K.unmatched_districts(rolled, cat, placed, areas), placed, areas), "nearest_income")
+    columns = ["district_id", "area_id", "area_name", "income", "cumulative_expenditure"]
+    found = M.matched_districts(cat, areas).select(*columns, F.lit(0.0).alias("distance"))
+    materialize(found.unionByName(near.select(*columns, "distance")), "matched_with_nearest")
+    return near
+
+
+def area_resemblance(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    rolled, _, areas, placed = _district_areas(spark, data_dir)
+    profile = materialize(K.area_profile(areas, raw_brackets(spark, data_dir), placed, rolled), "area_profile")
+    return S.area_resemblance(areas, profile, k)
+
+
+def area_name_proposals(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    return A.name_proposals(raw_areas(spark, data_dir), raw_brackets(spark, data_dir), min_similarity)
+
+
+def bracket_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.bracket_sensitivity(matched(spark, data_dir), A.latest_brackets(raw_brackets(spark, data_dir)))
+
+
+def clustered_slope_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.clustered_slopes(matched(spark, data_dir))
+
+
+def gap_break_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.gap_breaks(trend(spark, data_dir))
+
+
+def gap_intervals(spark: SparkSession, data_dir: str, start: int = 2017, end: int = 2024) -> DataFrame:
+    ledger = typed_ledger(spark, data_dir)
+    di = matched(spark, data_dir, ledger)
+    growth = T.gap_growth(T.tier_trend(ledger, T.income_lookup(di)), start, end)
+    return R.gap_intervals(di, ledger, N.median_spending_gap(di), growth, start, end)
+
+
 def area_spending_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the parsed boundaries once and share each district's spending among the areas it covers."""
     areas = materialize(A.area_geometry(raw_areas(spark, data_dir)), "area_geometry")

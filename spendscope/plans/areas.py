@@ -10,7 +10,7 @@ is parsed, so junk in the latest year gives null rather than an older value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import bracket_mean, count_missing, row_total
@@ -18,6 +18,7 @@ from spendscope.functions.text import normalize_name, parse_count, parse_year
 from spendscope.operators.aggregates import latest_snapshot
 from spendscope.operators.quantiles import cut_by_edges, exact_quantiles
 from spendscope.operators.scaling import minmax_scale
+from spendscope.operators.similar_names import similar_pairs
 from spendscope.plans import sqlparts as q
 from spendscope.plans.boundaries import area_geometry
 from spendscope.sources.tables import BRACKET_COUNT_COLUMNS
@@ -94,6 +95,19 @@ def name_keys(areas: DataFrame, brackets: DataFrame) -> DataFrame:
                  F.countDistinct("raw").alias("n_spellings")))
 
 
+def name_proposals(areas: DataFrame, brackets: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """Boundary areas whose names resemble a survey name that matches none; ``best`` marks a single nearest one."""
+    keys = name_keys(areas, brackets)
+    lost = keys.where(F.coalesce("in_survey", F.lit(False)) & ~F.coalesce("in_bounds", F.lit(False)))
+    pairs = similar_pairs(lost.select(F.col("area_name").alias("name")),
+                          keys.where("in_bounds").select(F.col("area_name").alias("name")), min_similarity)
+    own = Window.partitionBy("left_name")
+    top = F.max("similarity").over(own)
+    ranked = pairs.withColumn("top", F.col("similarity") == top)
+    best = F.col("top") & (F.sum(F.col("top").cast("int")).over(own) == 1)
+    return ranked.select(F.col("left_name").alias("survey_name"), F.col("right_name").alias("area_name"), "similarity", best.alias("best"))
+
+
 def income_edge_cut(area_inc: DataFrame, edges=(0.0, 40000.0, 60000.0, 80000.0, 1e9)) -> DataFrame:
     """Each area's income placed in right-closed bins from fixed ascending edges."""
     return area_inc.select("area_id", "income", cut_by_edges(F.col("income"), edges).alias("bin"))
@@ -213,3 +227,14 @@ SELECT CAST(a.i + 1 AS INTEGER) AS bin, a.value AS lo, b.value AS hi, (a.value +
        '$' || CAST(CAST(round_even(a.value / 1000, 0) AS BIGINT) AS VARCHAR) || 'k - $'
            || CAST(CAST(round_even(b.value / 1000, 0) AS BIGINT) AS VARCHAR) || 'k' AS label
 FROM aq a JOIN aq b ON b.i = a.i + 1"""
+
+_PIECES = "(CASE WHEN len(area_name) > 0 THEN list_distinct(list_transform(range(1, greatest(len(area_name) - 2, 1) + 1), lambda i: substring(area_name, i, 3))) ELSE [] END)"
+
+AREA_NAME_PROPOSALS_SQL = f"""WITH keys AS ({AREA_NAME_NORMALIZE_SQL}),
+pieces AS (SELECT *, {_PIECES} AS p FROM keys),
+pairs AS (
+  SELECT s.area_name AS survey_name, b.area_name, len(list_intersect(s.p, b.p)) / len(list_distinct(s.p || b.p)) AS similarity
+  FROM pieces s, pieces b WHERE s.in_survey AND NOT s.in_bounds AND b.in_bounds),
+ranked AS (SELECT *, rank() OVER (PARTITION BY survey_name ORDER BY similarity DESC) AS k FROM pairs)
+SELECT survey_name, area_name, similarity, k = 1 AND count(*) FILTER (WHERE k = 1) OVER (PARTITION BY survey_name) = 1 AS best
+FROM ranked QUALIFY similarity >= 0.5"""

@@ -10,7 +10,7 @@ is combined inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import round_half_even, safe_ratio, scale_units
@@ -18,6 +18,7 @@ from spendscope.functions.text import (MONEY_TYPE, format_money, normalize_id, n
                                        parse_currency, parse_year, trim_unicode)
 from spendscope.operators.aggregates import latest_non_null, recency
 from spendscope.plans import sqlparts as q
+from spendscope.session import materialize
 from spendscope.sources.tables import LEDGER_COLUMNS, require_columns
 
 # Ordering of report rows from earliest to latest: by year, a missing year after
@@ -140,6 +141,26 @@ def district_rollup(ledger: DataFrame) -> DataFrame:
     return rolled.withColumn("ratio", safe_ratio("cumulative_expenditure", "cumulative_increment"))
 
 
+def rollup_as_filed(ledger: DataFrame) -> DataFrame:
+    """The rollup of every district as it was known at the end of each year, from its first filing to the latest of all.
+
+    Reports are first summed per district and filing year; running totals over these few rows then give every year's state.
+    """
+    inc, order = F.col("increment_cum"), recency(*ROW_ORDER)
+    filed = (ledger.where(F.col("district_id").isNotNull() & F.col("filed_at").isNotNull())
+             .groupBy("district_id", F.year("filed_at").alias("filed_by"))
+             .agg(F.sum("expenditure").alias("spent"), F.max(F.when(inc.isNotNull(), order)).alias("order"),
+                  F.max_by(F.when(inc.isNotNull(), inc), F.when(inc.isNotNull(), order)).alias("increment")))
+    filed = materialize(filed, "filed-by-year")
+    years = filed.groupBy("district_id").agg(F.min("filed_by").alias("first")).select(
+        "district_id", F.explode(F.sequence("first", filed.agg(F.max("filed_by")).scalar())).alias("filed_by"))
+    so_far = Window.partitionBy("district_id").orderBy("filed_by").rowsBetween(Window.unboundedPreceding, 0)
+    state = years.join(filed, ["district_id", "filed_by"], "left").select(
+        "district_id", "filed_by", F.coalesce(F.sum("spent").over(so_far), F.lit(0)).cast(MONEY_TYPE).alias("cumulative_expenditure"),
+        F.max_by("increment", "order").over(so_far).alias("cumulative_increment"))
+    return state.withColumn("ratio", safe_ratio("cumulative_expenditure", "cumulative_increment"))
+
+
 def complete_rows(ledger: DataFrame) -> DataFrame:
     """Parsed rows that have a district id, a year and an expenditure."""
     return (ledger.where(F.col("district_id").isNotNull() & F.col("year").isNotNull()
@@ -360,3 +381,16 @@ SELECT record_id, district_id,
         FROM bounds b WHERE b.name_key = l.name_key) AS proposed_id
 FROM ledger l
 WHERE district_id IS NULL OR district_id NOT IN (SELECT district_id FROM bounds WHERE district_id IS NOT NULL)"""
+
+ROLLUP_AS_FILED_SQL = f"""WITH {q.PARSED_LEDGER},
+filed AS (SELECT *, CAST(year(filed_at) AS INTEGER) AS y FROM parsed WHERE district_id IS NOT NULL AND filed_at IS NOT NULL),
+states AS (
+  SELECT d.district_id, CAST(g.y AS INTEGER) AS filed_by
+  FROM (SELECT district_id, min(y) AS first FROM filed GROUP BY district_id) d,
+       (SELECT unnest(range(min(y), max(y) + 1)) AS y FROM filed) g WHERE g.y >= d.first),
+known AS (
+  SELECT s.district_id, s.filed_by, CAST(coalesce(sum(f.expenditure), 0) AS DECIMAL(18,2)) AS cumulative_expenditure,
+         arg_max(f.increment_cum, (f.year IS NULL, coalesce(f.year, 0), f.row_id))
+           FILTER (WHERE f.increment_cum IS NOT NULL) AS cumulative_increment
+  FROM states s JOIN filed f ON f.district_id = s.district_id AND f.y <= s.filed_by GROUP BY ALL)
+SELECT *, CAST(cumulative_expenditure AS DOUBLE) / nullif(CAST(cumulative_increment AS DOUBLE), 0) AS ratio FROM known"""
