@@ -146,9 +146,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows:
 
     ``vectors`` has (id, point), an array of longs whose products fit into a long; ``is_query``
     marks the query rows. A query's own row is no candidate; ties go to the smaller id, ranks
-    start at 1. Only vectors of equal length are compared. Null or empty points take no part.
+    start at 1. Only vectors of equal length are compared. Rows with a null id and null or empty points take no part.
     """
-    rows = materialize(vectors.filter(F.size("point") > 0).select(
+    rows = materialize(vectors.filter(F.col("id").isNotNull() & (F.size("point") > 0)).select(
         "id", "point", F.size("point").alias("size"), is_query.alias("asks")), "vectors")
     counts = rows.agg(F.count("*"), F.count(F.when(F.col("asks"), 1))).first()
     shards, blocks = max(1, math.ceil(counts[0] / shard_rows)), max(1, math.ceil(counts[1] / block_rows))

@@ -4,9 +4,10 @@ Seeds are runs of words picked by winnowing, so two texts that share a long enou
 a seed. Each seed is matched with its first holder in the corpus, never with all of them: in a
 batch of texts later holders link to the batch's first, and only that one is shuffled to
 meet the first of other batches. A text's matches with one source are chained in order, with a
-cost for gaps, through a Fenwick tree. The words around each chain, even of a single match, are then aligned; what
+cost for gaps, through a Fenwick tree. The words around the chains, even of a single match, are then aligned; what
 matches makes up the passages, and stretches that follow on each other are joined even when
-their sources differ.
+their sources differ. Each pair of texts is one row with all its chains, and the stretches that chains
+share are compared once, so a line repeated many times inside a text adds little.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ GAP_COST = 0.15
 REACH = 64
 SEEDS_AT_ONCE = 1_000_000
 ROWS_PER_GROUP = 5000
-SALTS = 64
+#: Stretches asked of one text in one row; a source that more texts repeat is cut in several rows.
+ASKS_PER_ROW = 1000
 
 
 def pick_seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,15 +134,28 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
+def _around(paths: list[np.ndarray]) -> list[int]:
+    """Starts and ends, in turn, of the words within ``REACH`` of the chains; stretches that meet are one."""
+    spans = []
+    for start, stop in sorted((max(0, int(path.min()) - REACH), int(path.max()) + SEED_WORDS + REACH) for path in paths):
+        if spans and start <= spans[-1]:
+            spans[-1] = max(spans[-1], stop)
+        else:
+            spans += [start, stop]
+    return spans
+
+
 def _chains(frame: pd.DataFrame) -> pd.DataFrame:
-    frame = frame.sort_values(["doc", "source"])
+    """One row per pair of texts: its matches in order, and the stretches around its chains in both texts."""
+    frame = frame.sort_values(["doc", "source", "at", "source_at"])
     doc, source, at, source_at = (frame[c].to_numpy() for c in ("doc", "source", "at", "source_at"))
     cuts = np.flatnonzero((doc[1:] != doc[:-1]) | (source[1:] != source[:-1])) + 1
     rows = []
     for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(frame)]):
-        rows += [(doc[lo], source[lo], at[lo:hi][path], source_at[lo:hi][path])
-                 for path in chain(at[lo:hi], source_at[lo:hi])]
-    return pd.DataFrame(rows, columns=["doc", "source", "at", "source_at"])
+        paths = chain(at[lo:hi], source_at[lo:hi])
+        rows.append((doc[lo], source[lo], at[lo:hi], source_at[lo:hi],
+                     *(_around([places[lo:hi][path] for path in paths]) for places in (at, source_at))))
+    return pd.DataFrame(rows, columns=["doc", "source", "at", "source_at", "own_spans", "source_spans"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,21 +165,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, _ = word_hashes(*text_buffers(batch.column("text").slice(i, 1)))
             words = words.astype(np.uint32)
             asked = batch.column("asked")[i].values
-            chain_ids, sides = asked.field("chain"), asked.field("side")
-            spans = zip(asked.field("start").to_pylist(), asked.field("stop").to_pylist())
-            yield pa.record_batch({"chain": chain_ids, "side": sides,
-                                   "words": pa.array([words[a:b].tobytes() for a, b in spans], pa.binary())})
+            found = [b"".join(words[a:b].tobytes() for a, b in zip(spans[::2], spans[1::2]))
+                     for spans in asked.field("spans").to_pylist()]
+            yield pa.record_batch({"doc": asked.field("doc"), "source": asked.field("source"), "side": asked.field("side"),
+                                   "words": pa.array(found, pa.binary())})
 
 
-def align(words: np.ndarray, others: np.ndarray, at: np.ndarray, other_at: np.ndarray) -> np.ndarray:
-    """Which words match along a chain's diagonals, those of the anchors before and after each word."""
-    places = np.arange(len(words))
+def align(words: np.ndarray, places: np.ndarray, others: np.ndarray, spans: np.ndarray, at: np.ndarray,
+          other_at: np.ndarray) -> np.ndarray:
+    """Which words match along the diagonals of the two matches before and after each.
+
+    ``others`` holds the other text's words between the starts and ends in ``spans``, one stretch after the other.
+    """
+    starts, lengths = spans[::2], spans[1::2] - spans[::2]
+    shifts = np.cumsum(lengths) - lengths - starts
     after = np.searchsorted(at, places)
     matched = np.zeros(len(words), dtype=bool)
-    for anchor in (np.maximum(after - 1, 0), np.minimum(after, len(at) - 1)):
-        other = places + (other_at - at)[anchor]
-        inside = (other >= 0) & (other < len(others))
-        matched[inside] |= words[inside] == others[other[inside]]
+    for step in (-2, -1, 0, 1):
+        other = places + (other_at - at)[np.clip(after + step, 0, len(at) - 1)]
+        stretch = np.searchsorted(starts, other, side="right") - 1
+        index = other + shifts[stretch]
+        inside = (stretch >= 0) & (other < spans[1::2][stretch]) & (index < len(others))
+        matched[inside] |= words[inside] == others[index[inside]]
     return matched
 
 
@@ -205,13 +227,15 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row in batch.to_pylist():
             at, source_at = np.array(row["at"]), np.array(row["source_at"])
-            start, source_start = max(0, at[0] - REACH), max(0, source_at[0] - REACH)
-            matched = align(np.frombuffer(row["own"], np.uint32), np.frombuffer(row["other"], np.uint32),
-                            at - start, source_at - source_start)
-            for a, b, n in stretches(matched):
-                near = min(int(np.searchsorted(at, a + start)), len(at) - 1)
-                rows.append((row["doc"], a + start, b + start, row["source"],
-                             max(0, a + start + int(source_at[near] - at[near])), n))
+            words, spans = np.frombuffer(row["own"], np.uint32), row["own_spans"]
+            # Only the last stretch can end early, with the text.
+            places = np.concatenate([np.arange(a, b) for a, b in zip(spans[::2], spans[1::2])])[:len(words)]
+            matched = align(words, places, np.frombuffer(row["other"], np.uint32), np.array(row["source_spans"]), at, source_at)
+            for start, stop in zip(spans[::2], spans[1::2]):
+                for a, b, n in stretches(matched[slice(*np.searchsorted(places, (start, stop)))]):
+                    near = min(int(np.searchsorted(at, a + start)), len(at) - 1)
+                    rows.append((row["doc"], a + start, b + start, row["source"],
+                                 max(0, a + start + int(source_at[near] - at[near])), n))
         columns = list(zip(*rows)) or [()] * 6
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
             pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32()))], names=names)
@@ -223,10 +247,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
 
     One row per passage: doc_id, start_word, stop_word (exclusive), source_id, source_start_word,
     and matched_words. ``source_id`` is always smaller than ``doc_id``, so of a repeated
-    passage the copy with the smallest id is never reported. Ids are longs. Null, empty and
-    short texts have no passages, and repeats inside one text don't count.
+    passage the copy with the smallest id is never reported. Ids are longs; rows without one have no
+    passages and are no source. Null, empty and short texts have no passages, and repeats inside one text don't count.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
     seeds = texts.filter("text is not null").mapInArrow(
         _seeds(least_words), "key long, doc long, at int, source long, source_at int")
     first = Window.partitionBy("key").orderBy("doc", "at")
@@ -236,27 +260,23 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
                 F.when(F.col("source").isNull(), F.col("first_at")).otherwise(F.col("source_at")).alias("source_at"))
         .filter("source <> doc"), "seed-matches")
     groups = max(1, matches.count() // ROWS_PER_GROUP)
-    chains = materialize(
-        matches.groupBy(F.pmod(F.xxhash64("doc"), F.lit(groups)))
-        .applyInPandas(_chains, "doc long, source long, at array<int>, source_at array<int>")
-        .withColumn("chain", F.xxhash64("doc", "source", "at", "source_at")), "chains")
-
-    def asked(side: int, holder: str, places: str):
-        return chains.select(
-            F.col(holder).alias("id"), F.pmod("chain", F.lit(SALTS)).alias("salt"),
-            F.struct("chain", F.lit(side).alias("side"),
-                     F.greatest(F.element_at(places, 1) - REACH, F.lit(0)).alias("start"),
-                     (F.element_at(places, -1) + SEED_WORDS + REACH).alias("stop")).alias("ask"))
-
-    # A source that many texts repeat is asked for many stretches; salting splits the list.
+    pairs = materialize(
+        matches.groupBy(F.pmod(F.xxhash64("doc"), F.lit(groups))).applyInPandas(
+            _chains, "doc long, source long, at array<int>, source_at array<int>, own_spans array<int>, source_spans array<int>"),
+        "pairs")
+    # A source that many texts repeat is asked for many stretches; such a list is split.
+    crowded = pairs.groupBy("source").agg(F.count("*").alias("n")).filter(F.col("n") > ASKS_PER_ROW).select(
+        "source", F.ceil(F.col("n") / ASKS_PER_ROW).alias("parts"))
+    part = F.pmod(F.xxhash64("doc"), F.coalesce("parts", F.lit(1)))
+    ask = lambda side, spans: F.struct("doc", "source", F.lit(side).alias("side"), F.col(spans).alias("spans")).alias("ask")
     asks = materialize(
-        asked(0, "doc", "at").withColumn("salt", F.lit(0).cast("long")).union(asked(1, "source", "source_at"))
-        .groupBy("id", "salt").agg(F.collect_list("ask").alias("asked")), "asked")
-    cut = texts.join(asks, "id").select("text", "asked").mapInArrow(_cut, "chain long, side int, words binary")
-    paired = cut.groupBy("chain").agg(F.max(F.when(F.col("side") == 0, F.col("words"))).alias("own"),
-                                      F.max(F.when(F.col("side") == 1, F.col("words"))).alias("other"))
-    aligned = paired.join(chains, "chain").select("doc", "source", "at", "source_at", "own", "other").mapInArrow(
-        _align, "doc long, start int, stop int, source long, source_start int, matched int")
+        pairs.select(F.col("doc").alias("id"), F.lit(0).cast("long").alias("part"), ask(0, "own_spans")).union(
+            pairs.join(crowded, "source", "left").select(F.col("source").alias("id"), part, ask(1, "source_spans")))
+        .groupBy("id", "part").agg(F.collect_list("ask").alias("asked")), "asked")
+    cut = texts.join(asks, "id").select("text", "asked").mapInArrow(_cut, "doc long, source long, side int, words binary")
+    side = lambda number, name: F.max(F.when(F.col("side") == number, F.col("words"))).alias(name)
+    aligned = (cut.groupBy("doc", "source").agg(side(0, "own"), side(1, "other")).join(pairs, ["doc", "source"])
+               .mapInArrow(_align, "doc long, start int, stop int, source long, source_start int, matched int"))
     in_text = Window.partitionBy("doc").orderBy("start", "stop", "source", "source_start")
     reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     joined = (aligned.withColumn("new", (F.col("start") > F.coalesce(reached + SEED_WORDS, F.lit(-1))).cast("int"))

@@ -162,12 +162,12 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     rows = (inputs.join(F.broadcast(chosen), "id").mapInArrow(
         features, "quality double, content array<float>, metadata array<float>").toArrow())
     quality = rows.column("quality").to_numpy()
+    if min((quality == 1).sum(), (quality == 0).sum()) < 10:
+        return None
     views = [np.array(rows.column(name).to_pylist(), dtype=float).reshape(len(quality), -1) for name in VIEWS]
     # Rows arrive in the order of the input's partitions; sorting makes the fit repeatable.
-    order = np.lexsort((*views[0].T[:3], views[0][:, -1], quality)) if len(quality) else []
+    order = np.lexsort((*views[0].T[:3], views[0][:, -1], quality))
     quality, views = quality[order], [view[order] for view in views]
-    if min((quality == 1).sum(), (quality == 0).sum()) < 10:
-        return None
     labelled = quality >= 0
     return CoTrained([v[labelled] for v in views], quality[labelled], [v[~labelled] for v in views])
 

@@ -5,6 +5,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
@@ -347,6 +348,30 @@ def test_passages_of_sentences_from_several_texts_are_found(spark):
     assert found >= {(i, 80, 140) for i in repeats}
 
 
+def test_a_line_repeated_inside_texts_makes_one_row_per_pair(spark):
+    line, own = words(1, 40, 10 ** 6), lambda seed: words(seed, 60, 10 ** 6)
+    texts = [own(i) + (line + words(100 + i, 2, 10 ** 6)) * 20 + own(50 + i) for i in range(20)]
+    frame = pd.DataFrame([(1, 0, at, 70) for at in range(0, 2000, 14)], columns=["doc", "source", "at", "source_at"])
+    [pair] = passages._chains(frame).itertuples()
+    assert pair.own_spans[0] == 0 and len(pair.own_spans) == 2 and pair.source_spans == [6, 142]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(None, " ".join(texts[0]))],
+                                 "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert {r.doc_id for r in found} == set(range(1, 20)) and all(r.stop_word - r.start_word > 800 for r in found)
+
+
+def test_no_rows_give_no_quality_model(spark, empty):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    model = quality.train_quality(empty, labels)
+    assert model is None and quality.score_quality(empty, model).isEmpty()
+
+
+def test_vectors_without_an_id_are_no_neighbours(spark):
+    vectors = spark.createDataFrame([(1, [1, 2]), (2, [3, 4]), (None, [9, 9])], "id long, point array<long>")
+    found = ball_tree.top_products(vectors, F.lit(True)).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 2, 11), (2, 1, 1, 11)]
+
+
 @pytest.mark.parametrize("operator", [
     shards.assign_shards, simhash.near_groups, licenses.scan_licenses, pseudo_likelihood.score_texts,
     merkle.compare_edits, passages.repeated_passages,
