@@ -39,8 +39,8 @@ FILE_IDS = 1 << 22
 #: Text bytes that one task encodes, on average.
 TASK_BYTES = 1 << 24
 #: Text bytes in which equal words are looked for at once.
-SLICE_BYTES = 1 << 23
-KNOWN_WORDS = 800_000
+SLICE_BYTES = 1 << 22
+KNOWN_WORDS = 300_000
 #: Tasks that read files at most; at more files, each reads several.
 MOST_TASKS = 10_000
 
