@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.operators.borders import simplify_shared_borders
 from spendscope.plans import analyses as N
 from spendscope.plans import areas as A
 from spendscope.plans import boundaries as B
@@ -550,6 +551,12 @@ def area_spending_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.spending_allocation(materialize(catalog(spark, data_dir), "catalog"), areas)
 
 
+def simplified_shared_borders(spark: SparkSession, data_dir: str, tolerance: float = 0.002) -> DataFrame:
+    """Every valid area with fewer vertices, for maps; ``tolerance`` is in the units of the coordinates."""
+    areas = materialize(A.area_geometry(raw_areas(spark, data_dir)).where("is_valid"), "area_geometry")
+    return simplify_shared_borders(areas, tolerance)
+
+
 # Streaming
 
 def ledger_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
