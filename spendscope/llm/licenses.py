@@ -1,10 +1,11 @@
 """License scans by conditional compression.
 
 A stretch of text that repeats a license notice compresses much better when the notice is given
-to the compressor as a dictionary. Around every word that hints at a license, each template is
-aligned with as many words as it can span, whatever the text's lines. Stretches that differ from
-the template in few words are compressed alone and with it, and where stretches overlap, the
-template that saves the most bytes names the license.
+to the compressor as a dictionary. Around every word that hints at a license, a block of as many words
+as a template can span is compressed alone and with each template. Templates that save enough are then compared
+word by word, those that save most first. A notice may differ in a few words, but not in those that
+tell its license from a neighbouring one, such as a version number. Where stretches overlap, the template
+that saves the most bytes names the license.
 """
 
 from __future__ import annotations
@@ -18,6 +19,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met:")
+_BSD_SOURCE = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+               "following disclaimer.")
+_BSD_BINARY = ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+               "following disclaimer in the documentation and/or other materials provided with the distribution.")
+
 # Short public notices by SPDX identifier.
 TEMPLATES = {
     "MIT": (
@@ -33,10 +41,34 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0"),
+    "Apache-1.1": (
+        "Licensed under the Apache Software License, Version 1.1.",
+        "This software is distributed under the terms of the Apache Software License, Version 1.1, a copy of which "
+        "is included with this distribution in the file LICENSE."),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, "
+        "or (at your option) any later version."),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 2 of the License, "
+        "or (at your option) any later version."),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, "
+        "or (at your option) any later version."),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation, either version 2.1 of the License, "
+        "or (at your option) any later version."),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, "
         "or (at your option) any later version."),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
@@ -44,10 +76,16 @@ TEMPLATES = {
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "BSD-2-Clause": (
+        "Released under the BSD 2-Clause License.",
+        f"{_BSD} 1. {_BSD_SOURCE} 2. {_BSD_BINARY}"),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:"),
+        f"{_BSD} 1. {_BSD_SOURCE} 2. {_BSD_BINARY} 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission."),
+    # The first sentence alone doesn't tell the two apart.
+    "BSD-2-Clause OR BSD-3-Clause": ("Released under the BSD License.", _BSD),
 }
 HINT = r"(?i)licen[sc]|copyright|permission is hereby|redistribut"
 _HINT = re.compile(HINT)
@@ -90,15 +128,34 @@ def closest_stretch(wanted: list[str], found: list[str]) -> tuple[int, int, list
     return j, stop, missing[::-1], added[::-1]
 
 
+def telling_words(notices: list[tuple[str, list[str]]], most: int = 4) -> list[set[str]]:
+    """For each (license, words), the words that tell it from other licenses' notices differing in ``most`` words or fewer."""
+    telling = [set() for _ in notices]
+    for i, (name, wanted) in enumerate(notices):
+        for j, (other, words) in enumerate(notices):
+            if name != other and len(set(wanted) ^ set(words)) <= most:
+                _, _, missing, added = closest_stretch(wanted, words)
+                for k in (i, j):
+                    telling[k].update(missing, added)
+    return telling
+
+
 def notice_finder(templates: dict[str, tuple[str, ...]], least_saved: float = 0.3, most_changed: float = 0.15):
     """A function that lists the license notices of one text.
 
-    A notice may miss or add at most ``most_changed`` of its template's words, and the template
-    must save ``least_saved`` of the notice's compressed size. Found notices never overlap.
+    A notice may miss or add at most ``most_changed`` of its template's words, none of them a telling one, and the
+    template must save ``least_saved`` of the notice's compressed size. Found notices never overlap.
     """
-    known = [(name, wanted, set(wanted), int(most_changed * len(wanted)), c)
-             for name, _, wanted, c in _dictionaries(templates)]
+    listed = _dictionaries(templates)
+    telling = telling_words([(name, wanted) for name, _, wanted, _ in listed])
     plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+    known = [(name, wanted, int(most_changed * len(wanted)), compressor, tells, len(plain.compress(notice.encode())))
+             for (name, notice, wanted, compressor), tells in zip(listed, telling)]
+
+    def savings(block: str, compressor) -> tuple[int, int]:
+        data = block.encode("utf-8", "surrogatepass")
+        alone = len(plain.compress(data))
+        return alone - len(compressor.compress(data)), alone
 
     def find(text: str) -> list[tuple]:
         """(line, license, block, saved bytes, saved share, missing words, added words) in the text's order."""
@@ -106,27 +163,32 @@ def notice_finder(templates: dict[str, tuple[str, ...]], least_saved: float = 0.
         words = [_BREAK.sub("", text[a:b]).lower() for a, b in spans]
         ends = np.array([b for _, b in spans])
         hints = np.unique(np.searchsorted(ends, [m.start() for m in _HINT.finditer(text)], side="right")).tolist()
-        notices = {}
-        for name, wanted, distinct, most, compressor in known:
-            reach, passed = len(wanted) + most, 0
-            for hint in hints:
-                start, stop = max(passed, hint - reach + 1), hint + reach
+        notices, passed = {}, [0] * len(known)
+        for hint in hints:
+            ranked = []
+            for i, (_, wanted, most, compressor, _, size) in enumerate(known):
+                reach = len(wanted) + most
+                start, stop = max(passed[i], hint - reach + 1), min(hint + reach, len(words))
+                if start <= hint < stop:
+                    saved, _ = savings(text[spans[start][0]:spans[stop - 1][1]], compressor)
+                    if saved >= least_saved * size / 2:  # the words around the notice may take some of the saving
+                        ranked.append((-saved, i, start, stop))
+            for _, i, start, stop in sorted(ranked):
+                name, wanted, most, compressor, tells, _ = known[i]
                 # A stretch beside the hint is another notice; the hint's own may still lie before or after it.
-                while start <= hint < stop and len(distinct.difference(words[start:stop])) <= most:
+                while start <= hint < stop:
                     a, b, missing, added = closest_stretch(wanted, words[start:stop])
                     if len(missing) + len(added) > most:
                         break
                     a, b = a + start, b + start
                     block = text[spans[a][0]:spans[b - 1][1]]
-                    data = block.encode("utf-8", "surrogatepass")
-                    alone = len(plain.compress(data))
-                    saved = alone - len(compressor.compress(data))
-                    if saved >= least_saved * min(alone, len(" ".join(wanted))):
+                    saved, alone = savings(block, compressor)
+                    if saved >= least_saved * min(alone, len(" ".join(wanted))) and not tells.intersection(missing + added):
                         notices[a, b, name] = (saved, alone, block, missing, added)
                     if a > hint:
                         stop = a
                     else:
-                        start = passed = b
+                        start = passed[i] = b
         taken, rows = np.zeros(len(words), dtype=bool), []
         for (a, b, name), (saved, alone, block, missing, added) in sorted(
                 notices.items(), key=lambda x: (-x[1][0], x[0])):

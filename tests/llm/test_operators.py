@@ -193,6 +193,16 @@ def test_wrapped_licenses_are_found_from_their_first_line(width):
         assert [(line, license, missing + added) for line, license, _, _, _, missing, added in found] == [(2, name, [])]
 
 
+@pytest.mark.parametrize("change, license", [
+    (("", ""), "GPL-3.0"), (("version 3", "version 2"), "GPL-2.0"), (("GNU General", "GNU Lesser General"), "LGPL-3.0"),
+    (("GNU General", "GNU Affero General"), "AGPL-3.0"), (("This program", "This tool"), "GPL-3.0"), (("version 3", "version 7"), None)])
+def test_neighbouring_licenses_keep_their_names(change, license):
+    find = licenses.notice_finder(licenses.TEMPLATES)
+    text = "Some words first. " + licenses.TEMPLATES["GPL-3.0"][1].replace(*change) + " And some after it."
+    assert [name for _, name, *_ in find(text)] == ([license] if license else [])
+    assert [name for _, name, *_ in find("Licensed under the Apache Software License, Version 1.1.")] == ["Apache-1.1"]
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     points = np.concatenate([draw.integers(-20, 20, (300, 4)), np.tile(draw.integers(-20, 20, 4), (60, 1))])
