@@ -40,7 +40,8 @@ FILE_IDS = 1 << 22
 TASK_BYTES = 1 << 24
 #: Text bytes in which equal words are looked for at once.
 SLICE_BYTES = 1 << 22
-KNOWN_WORDS = 300_000
+#: Words after which the older half of the known words is dropped, but for those met again.
+KNOWN_WORDS = 250_000
 #: Tasks that read files at most; at more files, each reads several.
 MOST_TASKS = 10_000
 
@@ -68,13 +69,20 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
         self.tokenizer, self.bare, self.known = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file), {}
+        self.older = {}
         self.bare.normalizer = normalizers.Sequence([])
         self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = [word for word in words if word not in self.known]
+            self.older, self.known = self.known, {}
+        new = []
+        for word in words:
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append(word)
         spelled = [word.decode("utf-8") for word in new]
         plain = [bool(_PLAIN.fullmatch(word)) for word in spelled]
         at_once = self.bare.encode([w for w, p in zip(spelled, plain) if p], is_pretokenized=True, add_special_tokens=False)
