@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions.numeric import round_half_even, safe_ratio, scale_units
+from spendscope.functions.numeric import safe_ratio, scale_units
 from spendscope.functions.text import (MONEY_TYPE, format_money, normalize_id, normalize_name,
                                        parse_currency, parse_year, trim_unicode)
 from spendscope.operators.aggregates import latest_non_null, recency

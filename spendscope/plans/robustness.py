@@ -13,7 +13,6 @@ from spendscope.functions.numeric import scale_units
 from spendscope.operators.bootstrap import draws
 from spendscope.operators.quantiles import cut_by_edges, exact_quantiles
 from spendscope.operators.regression import ols_fit, ols_significance, t_p_value
-from spendscope.plans import sqlparts as q
 from spendscope.plans.areas import COUNTS
 from spendscope.plans.trend import TREND_SQL, income_lookup
 from spendscope.session import materialize
