@@ -240,6 +240,23 @@ def test_pseudo_likelihood_learns_word_order(spark):
     assert [(found[i].n_words, found[i].log_likelihood, found[i].mean_log_likelihood) for i in (61, 62)] == [(0, 0, None)] * 2
 
 
+def test_pseudo_likelihood_is_the_same_for_any_partitioning(spark, docs, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "BLOCK_WORDS", 3000)
+    once, again = ({r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_texts(docs.repartition(n)).collect()}
+                   for n in (1, 5))
+    assert once == pytest.approx(again, rel=1e-5)
+
+
+def test_context_tells_rare_words_apart_by_their_endings(spark):
+    # Made-up words: those in -ing follow "is", those in -ess follow "the".
+    text = lambda i, a, b: f"is w{i}{a} now and the v{i}{b} here"
+    texts = [" ".join(text(100 * i + j, "ing", "ess") for j in range(60)) for i in range(60)]
+    texts += [text(10 ** 6, "ing", "ess"), text(10 ** 6, "ess", "ing")]
+    found = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_texts(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[60] > found[61] + 2
+
+
 @pytest.mark.parametrize("held", [1 << 16, 60])
 def test_pseudo_likelihood_counts_every_word_by_itself(spark, monkeypatch, held):
     monkeypatch.setattr(pseudo_likelihood, "FREQUENT", held)
