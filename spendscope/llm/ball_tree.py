@@ -11,11 +11,9 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,27 +119,24 @@ def _block_row(key, frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                asked = _load(row["queries"])
-                floor = np.full(len(asked["ids"]), np.iinfo(np.int64).min)
-                if row.get("floors"):
-                    known = {f["query_id"]: f["kth"] for f in row["floors"]}
-                    floor = np.array([known.get(q, f) for q, f in zip(asked["ids"].tolist(), floor.tolist())])
-                scores, ids = search_tree(_load(row["tree"]), asked["ids"], asked["points"], k, floor)
-                at, place = np.nonzero(scores > np.iinfo(np.int64).min)
-                yield pa.record_batch({
-                    "size": pa.array(np.full(len(at), row["size"], np.int32)),
-                    "block": pa.array(np.full(len(at), row["block"], np.int64)),
-                    "query_id": pa.array(asked["ids"][at]), "vec_id": pa.array(ids[at, place]),
-                    "score": pa.array(scores[at, place])})
+    """Search one tree for one block of queries; either may be absent where lengths differ."""
+    def run(key, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or held.empty:
+            return pd.DataFrame({name: [] for name in ("size", "block", "query_id", "vec_id", "score")})
+        queries, floors = _load(asked["queries"][0]), asked["floors"][0]
+        floor = np.full(len(queries["ids"]), np.iinfo(np.int64).min)
+        if floors is not None and len(floors):
+            known = {f["query_id"]: f["kth"] for f in floors}
+            floor = np.array([known.get(q, f) for q, f in zip(queries["ids"].tolist(), floor.tolist())])
+        scores, ids = search_tree(_load(held["tree"][0]), queries["ids"], queries["points"], k, floor)
+        at, place = np.nonzero(scores > np.iinfo(np.int64).min)
+        return pd.DataFrame({"size": key[0], "block": key[2], "query_id": queries["ids"][at],
+                             "vec_id": ids[at, place], "score": scores[at, place]})
     return run
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 16384,
-                 block_rows: int = 1024) -> DataFrame:
+                 block_rows: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` best inner products of every query.
 
     ``vectors`` has (id, point), an array of longs whose products fit into a long; ``is_query``
@@ -158,17 +153,21 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows:
     queries = materialize(rows.filter("asks").select("size", deal(blocks).alias("block"), "id", "point")
                           .groupBy("size", "block")
                           .applyInPandas(_block_row, "size int, block long, queries binary"), "query-blocks")
-    # Every block of the stated queries meets every shard once.
-    pairs = (queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))))
-    home = F.col("shard") == F.pmod("block", F.lit(shards))
-    found = "size int, block long, query_id long, vec_id long, score long"
-    spread = lambda df: df.repartition(F.col("block"), F.col("shard"))
-    first = materialize(spread(pairs.filter(home).join(trees, ["size", "shard"])).mapInArrow(_search(k), found), "first")
+    def search(asked: DataFrame, home: bool) -> DataFrame:
+        """Every block meets its home shard, or every other one. Each pair gets its tree and its queries in one shuffle."""
+        def meet(df: DataFrame, other: str, n: int) -> DataFrame:
+            at_home = F.col("shard") == F.pmod("block", F.lit(shards))
+            return (df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>")))
+                    .filter(at_home if home else ~at_home).groupBy("size", "shard", "block"))
+        return meet(asked, "shard", shards).cogroup(meet(trees, "block", blocks)).applyInPandas(
+            _search(k), "size int, block long, query_id long, vec_id long, score long")
+
+    no_floors = F.lit(None).cast("array<struct<query_id: long, kth: long>>")
+    first = materialize(search(queries.withColumn("floors", no_floors), True), "first")
     floors = (first.groupBy("size", "block", "query_id").agg(F.min("score").alias("kth"), F.count("*").alias("n"))
               .filter(F.col("n") == k).groupBy("size", "block")
               .agg(F.collect_list(F.struct("query_id", "kth")).alias("floors")))
-    rest = spread(pairs.filter(~home).join(trees, ["size", "shard"]).join(floors, ["size", "block"], "left")
-                  ).mapInArrow(_search(k), found)
+    rest = search(queries.join(floors, ["size", "block"], "left"), False)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.union(rest).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

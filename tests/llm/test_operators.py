@@ -218,6 +218,14 @@ def test_top_products_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(expected + [])
 
 
+def test_components_are_scaled_and_floored_or_the_vector_is_left_out(spark):
+    nan, inf = float("nan"), float("inf")
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(
+        [[0.5, -0.01], [1.0, None], [nan, 1.0], [inf, 1.0], [], None])], "id int, v array<float>")
+    found = [r[0] for r in vectors.orderBy("id").select(ball_tree.scaled("v")).collect()]
+    assert found == [[32, -1], None, None, None, [], None]
+
+
 def test_ball_tree_is_exact_beyond_doubles():
     draw = np.random.default_rng(6)
     points = draw.integers(-(1 << 29), 1 << 29, (50, 4))
