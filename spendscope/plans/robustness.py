@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import scale_units
-from spendscope.operators.bootstrap import draws
+from spendscope.operators.bootstrap import drawn_medians, drawn_sums, in_blocks
 from spendscope.operators.quantiles import cut_by_edges, exact_quantiles
 from spendscope.operators.regression import ols_fit, ols_significance, t_p_value
 from spendscope.plans.areas import COUNTS
@@ -92,29 +92,33 @@ def gap_intervals(di: DataFrame, ledger: DataFrame, median_gap: DataFrame, growt
     ``median_gap`` and ``growth`` are the one-row results over all districts. Rows keep the income tail or tier that they have
     there; each draw counts a district's rows as often as it takes the district.
     """
-    taken = materialize(draws(di.select("district_id").distinct(), "district_id", n_draws), "draws")
     edges = exact_quantiles(di, "income", [1 / 3, 2 / 3]).select("q").scalar()
-    tail = F.explode(F.array(F.when(F.col("income") >= F.col("_e")[1], F.lit("high")),
-                             F.when(F.col("income") <= F.col("_e")[0], F.lit("low"))))
-    tails = di.withColumn("_e", edges).select("district_id", scale_units("cumulative_expenditure", 1e6).alias("v"),
-                                              tail.alias("tail")).where("tail is not null")
-    middle = exact_quantiles(tails.join(taken, "district_id"), "v", [0.5], by=["draw", "tail"], weight="weight")
-    side = lambda name: F.max(F.when(F.col("tail") == name, F.col("q")[0]))
-    medians = middle.groupBy("draw").agg(side("high").alias("high"), side("low").alias("low"))
-    ratio = lambda high, low: F.when(F.col(low) > 0, F.col(high) / F.col(low))
-    drawn = medians.select(F.lit("median gap").alias("measure"), ratio("high", "low").alias("value"))
+    tail = lambda inside: F.sum(F.when(inside & F.col("cumulative_expenditure").isNotNull(), 1).otherwise(0))
+    districts = di.withColumn("_e", edges).groupBy("district_id").agg(
+        F.max(scale_units("cumulative_expenditure", 1e6).cast("double")).alias("v"),
+        tail(F.col("income") >= F.col("_e")[1]).alias("high"), tail(F.col("income") <= F.col("_e")[0]).alias("low"))
 
     complete = ledger.where("district_id is not null and year is not null and expenditure is not null")
     rows = (complete.groupBy("district_id", "year").agg(F.sum("expenditure").cast("double").alias("spend"), F.count("*").alias("rows"))
             .join(income_lookup(di), "district_id"))
     edges = exact_quantiles(rows, "income", [0.0, 1 / 3, 2 / 3, 1.0], weight="rows").select("q").scalar()
     tiered = rows.withColumn("_e", edges).withColumn("tier", cut_by_edges(F.col("income"), F.col("_e")))
-    spent = lambda year, tier: F.sum(F.when((F.col("year") == year) & (F.col("tier") == tier), F.col("spend") * F.col("weight")))
-    cells = tiered.where(F.col("year").isin(start, end)).join(taken, "district_id").groupBy("draw").agg(
-        *[spent(year, tier).alias(name) for name, year, tier in
-          (("low_start", start, 1), ("high_start", start, 3), ("low_end", end, 1), ("high_end", end, 3))])
-    cells = cells.fillna(0.0).select(ratio("high_start", "low_start").alias("a"), ratio("high_end", "low_end").alias("b"))
-    drawn = drawn.unionByName(cells.select(F.lit("gap growth").alias("measure"), F.when(F.col("a") != 0, F.col("b") / F.col("a")).alias("value")))
+    cells = {"low_start": (start, 1), "high_start": (start, 3), "low_end": (end, 1), "high_end": (end, 3)}
+    spent = tiered.where(F.col("year").isin(start, end)).groupBy("district_id").agg(*[
+        F.sum(F.when((F.col("year") == year) & (F.col("tier") == tier), F.col("spend"))).alias(name)
+        for name, (year, tier) in cells.items()])
+
+    # A district's spending is the same in all its matched rows, so districts can be numbered in its order.
+    units = districts.join(spent, "district_id", "left").fillna(0.0, list(cells)).withColumn("key", F.struct("v", "district_id"))
+    blocks, taken = in_blocks(units, "key", n_draws)
+    sums = materialize(drawn_sums(blocks, taken, ["high", "low", *cells]), "drawn-sums")
+    ratio = lambda high, low: F.when(F.col(low) > 0, F.col(high) / F.col(low))
+    medians = drawn_medians(blocks, taken, sums, "v", ["high", "low"])
+    drawn = medians.select(F.lit("median gap").alias("measure"), ratio("high", "low").alias("value"))
+    # Decimals add up to the same sum in any order.
+    gaps = sums.groupBy("draw").agg(*[F.sum(F.col(c).cast("decimal(28,2)")).cast("double").alias(c) for c in cells]).select(
+        ratio("high_start", "low_start").alias("a"), ratio("high_end", "low_end").alias("b"))
+    drawn = drawn.unionByName(gaps.select(F.lit("gap growth").alias("measure"), F.when(F.col("a") != 0, F.col("b") / F.col("a")).alias("value")))
 
     bounds = exact_quantiles(drawn, "value", [0.025, 0.975], by=["measure"])
     estimates = median_gap.select(F.lit("median gap").alias("measure"), F.col("gap").alias("estimate")).unionByName(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.operators.bootstrap import draws
+from spendscope.operators.bootstrap import drawn_medians, drawn_sums, draws, in_blocks
 from spendscope.operators.nearest import nearest_shapes
 from spendscope.operators.regression import t_two_sided_p
 from spendscope.operators.similar_names import similar_pairs
@@ -69,6 +69,23 @@ def test_draws_take_as_many_as_there_are(spark):
     assert draws(units.limit(0), "name", 40).collect() == []
 
 
+def test_sums_and_medians_equal_those_of_the_drawn_units(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, float(v), int(a), int(b)) for i, (v, a, b) in enumerate(zip(np.sort(rng.gamma(2, 9, 100)), rng.integers(0, 3, 100), rng.integers(0, 2, 100)))]
+    units = spark.createDataFrame(rows, "id long, v double, a int, b int").repartition(5)
+    blocks, drawn = in_blocks(units, "id", 60, block_units=16)
+    assert blocks.select("block").distinct().count() == 7 and (drawn.places.sum(axis=1) == 100).all()
+    sums = drawn_sums(blocks, drawn, ["v", "a", "b"])
+    medians = {r.draw: r for r in drawn_medians(blocks, drawn, sums, "v", ["a", "b"]).collect()}
+    totals = {r.draw: r for r in sums.groupBy("draw").agg(F.sum("v").alias("v"), F.sum("a").alias("a")).collect()}
+    _, v, a, b = np.array(rows).T
+    for draw in range(60):
+        weights = np.concatenate([drawn.weights(block, draw) for block in range(7)])
+        assert (totals[draw].v, totals[draw].a) == pytest.approx((weights @ v, weights @ a))
+        for found, times in ((medians[draw].a, a), (medians[draw].b, b)):
+            assert found == pytest.approx(np.median(np.repeat(v, (weights * times).astype(int))))
+
+
 def test_intervals_match_draws_made_by_numpy(spark, di):
     rng = np.random.default_rng(8)
     money = [(f"T-{i}", year, float(rng.gamma(2, 1e5))) for i in range(120) for year in (2017, 2020, 2024)]
