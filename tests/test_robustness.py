@@ -163,3 +163,12 @@ def test_similar_names_equal_all_pairs(spark, least):
     found = {(r.left_name, r.right_name): r.similarity for r in similar_pairs(table(left), table(right), least).collect()}
     share = {(a, b): len(runs(a) & runs(b)) / len(runs(a) | runs(b)) for a in left for b in right if a or b}
     assert found == {pair: s for pair, s in share.items() if s >= least}
+
+
+def test_common_runs_of_names_are_not_gathered(spark):
+    names = lambda ends: spark.createDataFrame([(f"NORTH PARK {end}",) for end in ends], "name string")
+    pairs = similar_pairs(names("ABCDEFGH"), names("STUVWXYZ"), 0.5)
+    assert pairs.count() == 64
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    # Pairs come straight from the join, so nothing is grouped or made distinct above it.
+    assert "Aggregate" not in plan[:plan.index("Join")]
