@@ -1,5 +1,8 @@
+import os
+
 import pytest
 
+from spendscope.session import shared_dir
 from spendscope.sources.tables import MissingColumnsError, column_profile, csv_scan
 
 
@@ -18,6 +21,15 @@ def test_fields_arrive_as_written(spark, export):
         (1, 'a "b", c\\'), (2, None), (3, ""), (4, "two\nlines"), (5, "  N/A "), (5, " nan")], key=str)
 
 
+def test_lines_are_neither_written_nor_shuffled(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("id,note\n" + "".join(f'{i},"a, b"\n' for i in range(50)))
+    folder = os.path.join(shared_dir(spark), "tables")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    df = csv_scan(spark, str(tmp_path / "one.csv"))
+    assert df.count() == 50 and "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    assert before == (set(os.listdir(folder)) if os.path.exists(folder) else set())
+
+
 def test_missing_columns_fail(spark, export):
     with pytest.raises(MissingColumnsError, match="the_geom"):
         csv_scan(spark, export, ["the_geom"])
