@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from spendscope.operators.spatial import spatial_join_within
-from spendscope.plans import findings, reports
+from spendscope.plans import findings, ledger, reports
 
 
 def test_controlled_fit_matches_least_squares(spark):
@@ -92,3 +92,20 @@ def test_figure_marks(spark):
     ends = sorted(found["spending line"], key=lambda r: r.position)
     assert (ends[0].x, ends[0].y, ends[-1].x, ends[-1].y) == pytest.approx((10, 1, 110, 11))
     assert found["trend"][0][1:7] == ("Low", None, None, 2020, 2020.0, 3.0)
+
+
+def test_ledger_rows_meet_one_table_when_ids_are_repaired(spark):
+    raw = spark.createDataFrame([(1, "T-1", "Oak"), (2, "T-9", "Oak TIF"), (3, None, " elm "), (4, None, None), (4, None, None),
+                                 (5, "T-8", "Two")], "record_id long, tif_number string, tif_name string")
+    union = spark.createDataFrame([("T-1", "OAK"), ("T-2", "Elm TIF"), ("T-3", "Two"), ("T-4", "Two"), (None, "Oak")],
+                                  "district_id string, name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repaired = ledger.repair_ids(raw, union)
+        assert repaired._jdf.queryExecution().sparkPlan().toString().count("Join") == 1
+        rows = repaired.where("needs_id").select("record_id", "tif_number", "n_candidates", "proposed_id").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, rows), key=str) == [
+        (2, "T-1", 1, "T-1"), (3, "T-2", 1, "T-2"), (4, None, 0, None), (4, None, 0, None), (5, "T-8", 2, None)]
