@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from spendscope.session import shared_dir
 from spendscope.sources.tables import MissingColumnsError, column_profile, csv_scan
 
 
@@ -23,11 +22,9 @@ def test_fields_arrive_as_written(spark, export):
 
 def test_lines_are_neither_written_nor_shuffled(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,note\n" + "".join(f'{i},"a, b"\n' for i in range(50)))
-    folder = os.path.join(shared_dir(spark), "tables")
-    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
     df = csv_scan(spark, str(tmp_path / "one.csv"))
     assert df.count() == 50 and "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
-    assert before == (set(os.listdir(folder)) if os.path.exists(folder) else set())
+    assert [os.path.basename(f) for f in df.inputFiles()] == ["one.csv"]
 
 
 def test_missing_columns_fail(spark, export):
