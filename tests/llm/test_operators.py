@@ -279,6 +279,29 @@ def test_pseudo_likelihood_counts_every_word_by_itself(spark, monkeypatch, held)
     assert found[0].log_likelihood > found[1].log_likelihood + 1
 
 
+@pytest.mark.parametrize("held", [1 << 14, 60])
+def test_context_picks_among_words_of_one_class(spark, monkeypatch, held):
+    # Made-up words of one ending, equally often: one follows "is", the other "the".
+    monkeypatch.setattr(pseudo_likelihood, "FREQUENT", held)
+    filler = " ".join(f"f{i}" for i in range(80))
+    texts = ["is running now", "the evening here", "is evening now", "the running here",
+             *[f"{filler} " * 4, "is running now the evening here " * 2] * 60]
+    found = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_texts(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[0] + found[1] > found[2] + found[3] + 1
+
+
+def test_words_of_a_class_share_all_its_probability():
+    draw = np.random.default_rng(2)
+    own, hidden = np.arange(300) % 7, draw.normal(0, 0.5, (300, pseudo_likelihood.HIDDEN)).astype(np.float32)
+    hidden[own == 3] += 1
+    weights = pseudo_likelihood.word_weights(
+        pseudo_likelihood.hidden_sums(hidden, own, 7), np.bincount(own), 4 * np.eye(pseudo_likelihood.HIDDEN))
+    logs = np.stack([pseudo_likelihood.choice_logs(hidden, np.full(300, word), *weights) for word in range(7)])
+    assert np.exp(logs).sum(axis=0) == pytest.approx(np.ones(300), rel=1e-4)
+    assert (logs.argmax(axis=0)[own == 3] == 3).mean() > 0.9
+
+
 def test_merkle_edits_match_their_definition(docs, rows):
     import hashlib
     texts = {r[0]: r[1] or "" for r in rows}
