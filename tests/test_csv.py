@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from spendscope.sources.tables import MissingColumnsError, column_profile, csv_scan
+from spendscope import jobs
+from spendscope.sources.tables import (TABLE_COLUMNS, MissingColumnsError, column_profile, csv_scan, load_csv_inputs,
+                                       table_path)
 
 
 @pytest.fixture()
@@ -38,3 +40,21 @@ def test_profile_counts_each_column(spark, export):
         ("areas", "area_id", 6, 0, 5, None), ("areas", "note", 6, 1, 5, 9)}
     assert {tuple(r) for r in column_profile(df.limit(0), "none").collect()} == {
         ("none", "area_id", 0, 0, 0, None), ("none", "note", 0, 0, 0, None)}
+
+
+def test_load_counts_what_it_writes(spark, tmp_path):
+    # Made up for the test: a repeated row, nulls, empty text, a line break, and a table without rows.
+    for name, columns in TABLE_COLUMNS.items():
+        first = "7," + "," * (len(columns) - 2)
+        rows = [] if name == "area_bounds" else [first, first, f'8,"","two\nlines"{"," * (len(columns) - 3)}']
+        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(columns), *rows, ""]))
+    counts = load_csv_inputs(spark, str(tmp_path), str(tmp_path / "loaded"))
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("parquet")
+    for name in TABLE_COLUMNS:
+        table = spark.read.parquet(table_path(str(tmp_path / "loaded"), name))
+        counted, scanned = column_profile(table, name, counts[name]), column_profile(table, name)
+        assert sorted(map(tuple, counted.collect()), key=str) == sorted(map(tuple, scanned.collect()), key=str)
+        assert (scans(counted), scans(scanned)) == (1, 2)
+    found = {(r[0], r[1]): tuple(r[2:]) for r in jobs.csv_intake(spark, str(tmp_path)).collect()}
+    assert found["district_bounds", "ref"] == (3, 2, 1, 0) and found["district_bounds", "name"] == (3, 2, 1, 9)
+    assert found["area_bounds", "community"] == (0, 0, 0, None) and found["tif_ledger", "record_id"] == (3, 0, 2, None)
