metric_classes: compute the catalog, area incomes and the year's spending once

Symptom: metric_classes parsed the district shapes three times and summed the year's spending again for every use of the scale bounds.
Evidence: over 0.09 GB it read 9,409,534 rows, six times the ledger, and shuffled 73 MB; the catalog stages ran three times.
Fix: the map layer writes the catalog, the area incomes and the year's spending as tables, and the district matching starts from them too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 890 -> 684 s, shuffle 0.72 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 1.30 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 203 -> 449 MB; at 6 GB of input CPU 2412 -> 1969 s, shuffle 4.35 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 21.62 -> 7.83 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 287 -> 250 MB; with hot keys, at 1 GB of input CPU 853 -> 642 s, shuffle 0.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.28 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 203 -> 449 MB.

@@ -283,15 +283,19 @@ def area_income_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 # Matching and analyses
 
 
-def matched(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+def matched(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None, cat: DataFrame | None = None,
+            areas: DataFrame | None = None) -> DataFrame:
     """The matched table with quintiles, computed once and persisted for the analyses.
 
     The point-in-polygon join reads the catalog and the area table several times
     (grid cells, edge strips, the join back). Both are small, one row per
     boundary, so they are cached for the one write of the matched pairs and
     released once that table is on shared storage; the ledger under the catalog is
-    scanned once.
+    scanned once. Jobs that have written both tables pass them as ``cat`` and ``areas``.
     """
+    if cat is not None and areas is not None:
+        return materialize(M.with_quintiles(materialize(M.matched_districts(cat, areas), "matched_pairs")),
+                           "matched_districts")
     cat = catalog(spark, data_dir, ledger).persist()
     areas = area_income_rows(spark, data_dir).persist()
     try:
@@ -427,10 +431,12 @@ def equal_width_ranges(spark: SparkSession, data_dir: str, year: int | None = No
 
 
 def metric_layer_rows(spark: SparkSession, data_dir: str, year: int | None = None,
-                      metric: str = "spending") -> DataFrame:
+                      metric: str = "spending", areas: DataFrame | None = None) -> DataFrame:
+    """The map layer over a catalog and area incomes (``areas``, if already written) that are each computed once."""
     ledger = typed_ledger(spark, data_dir)
-    return Y.metric_layer(catalog(spark, data_dir, ledger), ledger, matched(spark, data_dir, ledger),
-                          area_income_rows(spark, data_dir), year, metric)
+    cat = materialize(catalog(spark, data_dir, ledger), "catalog")
+    areas = areas or materialize(area_income_rows(spark, data_dir), "area_income")
+    return Y.metric_layer(cat, ledger, matched(spark, data_dir, ledger, cat, areas), areas, year, metric)
 
 
 def district_metric_layer(spark: SparkSession, data_dir: str, year: int | None = None,
@@ -440,8 +446,8 @@ def district_metric_layer(spark: SparkSession, data_dir: str, year: int | None =
 
 def metric_classes(spark: SparkSession, data_dir: str, year: int | None = None,
                    metric: str = "spending") -> DataFrame:
-    layer = metric_layer_rows(spark, data_dir, year, metric)
-    return Y.metric_classes(spark, layer, area_income_rows(spark, data_dir), metric)
+    areas = materialize(area_income_rows(spark, data_dir), "area_income")
+    return Y.metric_classes(spark, metric_layer_rows(spark, data_dir, year, metric, areas), areas, metric)
 
 
 def top_districts(spark: SparkSession, data_dir: str, year: int | None = None, k: int = 10) -> DataFrame:

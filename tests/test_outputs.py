@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from spendscope import jobs
-from spendscope.plans import analyses
+from spendscope.plans import analyses, layers
 
 
 def test_geojson_round_trip(spark, data_root):
@@ -105,3 +105,26 @@ def test_matching_and_rollup_plans_stay_relational(spark, data_root):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for node in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
             assert node not in plan, node
+
+
+def test_map_layer_starts_from_written_tables(spark, data_root):
+    layer = jobs.district_metric_layer(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in layer.inputFiles() if "ledger" in f or "bounds" in f]
+
+
+def test_legend_with_missing_and_repeated_reports(spark):
+    # Made up for the test: repeated rows, and rows without a district, a year or an amount.
+    ledger = spark.createDataFrame([("T-1", 2024, 100), ("T-1", 2024, 100), ("T-2", 2024, None), (None, 2024, 900),
+                                    ("T-3", None, 50), ("T-3", 2023, 70)], "district_id string, year int, expenditure int")
+    catalog = spark.createDataFrame([("T-1", 1.0), ("T-2", None), ("T-3", 3.0)], "district_id string, ratio double").selectExpr(
+        "district_id", "'name' AS district_name", "null AS geometry", "ratio")
+    di = spark.createDataFrame([("T-1", "B", 2, 9.0), ("T-1", "A", 1, 5.0)],
+                               "district_id string, area_name string, area_id int, income double")
+    layer = layers.metric_layer(catalog, ledger, di, di)
+    assert sorted((r.district_id, r.income, r.spend, r.scaled, r.no_data) for r in layer.collect()) == [
+        ("T-1", 5.0, 200, 1.0, False), ("T-2", None, 0, 0.0, False), ("T-3", None, None, None, True)]
+    classes = layers.metric_classes(spark, layer, di).orderBy("class").collect()
+    assert [(r.lo, r.hi) for r in classes] == [(10 + 36 * i, 46 + 36 * i) for i in range(5)]
+    assert [round(r.mid_scaled, 9) for r in classes] == [0.1, 0.3, 0.5, 0.7, 0.9]
+    empty = layers.metric_classes(spark, layers.metric_layer(catalog, ledger.limit(0), di, di), di)
+    assert [(r.lo, r.hi) for r in empty.where("class in (1, 5)").orderBy("class").collect()] == [(0.0, 0.2), (0.8, 1.0)]
