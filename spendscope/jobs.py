report_figures: compute the catalog, area incomes and the year's spending once

Symptom: report_figures parsed the district shapes three times: for the spending cap, for the area matching and for the map itself.
Evidence: over 0.09 GB it read 9,661,339 rows and shuffled 115 MB, at 805 CPU seconds a GB.
Fix: it writes the catalog and the area incomes as tables that the map and the matching share, and the map's cap and layer share one table of the year's spending.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1308 -> 840 s, shuffle 0.98 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 1.88 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 203 -> 449 MB; at 6 GB of input CPU 3540 -> 2866 s, shuffle 6.82 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 24.44 -> 11.36 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 489 -> 382 MB; with hot keys, at 1 GB of input CPU 1096 -> 787 s, shuffle 0.96 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.86 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 203 -> 449 MB.

@@ -589,8 +589,10 @@ def report_figures(spark: SparkSession, data_dir: str, year: int = 2024) -> Data
     """Write every mark that the report's figures draw, one folder per figure; returns the table."""
     from spendscope.plans import reports
     ledger = typed_ledger(spark, data_dir)
-    layer = Y.annual_spending_layer(catalog(spark, data_dir, ledger), ledger, year)
-    di = matched(spark, data_dir, ledger)
+    cat = materialize(catalog(spark, data_dir, ledger), "catalog")
+    areas = materialize(area_income_rows(spark, data_dir), "area_income")
+    layer = Y.annual_spending_layer(cat, ledger, year)
+    di = matched(spark, data_dir, ledger, cat, areas)
     marks = reports.figure_marks(layer, di, T.tier_trend(ledger, T.income_lookup(di)))
     return write_and_reload(marks, new_output_dir(spark, "report_figures"), partition_by=["figure"]).select(marks.columns)
 

@@ -3,10 +3,11 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendscope import jobs
-from spendscope.plans import analyses, layers
+from spendscope.plans import analyses, layers, reports
 
 
 def test_geojson_round_trip(spark, data_root):
@@ -112,6 +113,24 @@ def test_map_layer_starts_from_written_tables(spark, data_root):
     assert not [f for f in layer.inputFiles() if "ledger" in f or "bounds" in f]
 
 
+def test_report_shapes_start_from_written_tables(spark, data_root, monkeypatch):
+    seen, figure_marks = [], reports.figure_marks
+    monkeypatch.setattr(reports, "figure_marks", lambda layer, *rest: seen.append(layer) or figure_marks(layer, *rest))
+    marks = jobs.report_figures(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in seen[0].inputFiles() if "ledger" in f or "bounds" in f]
+    assert marks.where("figure = 'map'").count() == seen[0].count()
+
+
+def test_year_layer_with_missing_and_repeated_reports(spark):
+    # Made up for the test: repeated rows, and rows without a district, a year or an amount.
+    ledger = spark.createDataFrame([("T-1", 2024, 10**6), ("T-1", 2024, 10**6), ("T-2", 2024, None), (None, 2024, 900),
+                                    ("T-3", None, 50), ("T-3", 2023, 70)], "district_id string, year int, expenditure int")
+    catalog = ledger.where("district_id is not null").select("district_id").distinct().selectExpr(
+        "district_id", "'name' AS district_name", "null AS geometry")
+    rows = {r.district_id: (r.spend_m, r.spend_m_capped) for r in layers.annual_spending_layer(catalog, ledger, 2024).collect()}
+    assert rows == {"T-1": (2.0, pytest.approx(1.98)), "T-2": (0.0, 0.0), "T-3": (None, None)}
+
+
 def test_legend_with_missing_and_repeated_reports(spark):
     # Made up for the test: repeated rows, and rows without a district, a year or an amount.
     ledger = spark.createDataFrame([("T-1", 2024, 100), ("T-1", 2024, 100), ("T-2", 2024, None), (None, 2024, 900),
