@@ -22,6 +22,12 @@ def test_fields_arrive_as_written(spark, export):
         (1, 'a "b", c\\'), (2, None), (3, ""), (4, "two\nlines"), (5, "  N/A "), (5, " nan")], key=str)
 
 
+def test_carriage_returns_end_lines_but_stay_in_fields(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b'id,note\r\n1,a\r\n2,"b\r\nc"\r\n\r\n3,"d\re"\n4,\r\n')
+    assert sorted(map(tuple, csv_scan(spark, str(tmp_path / "one.csv")).collect())) == [
+        ("1", "a"), ("2", "b\r\nc"), ("3", "d\re"), ("4", None)]
+
+
 def test_lines_are_neither_written_nor_shuffled(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,note\n" + "".join(f'{i},"a, b"\n' for i in range(50)))
     df = csv_scan(spark, str(tmp_path / "one.csv"))
